@@ -94,6 +94,9 @@ def tract_cells(polygons: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
     ``key_cols``, ``cell_x``, ``cell_y``, ``id_col`` and ``cell_edges``.
     """
     s = repr(float(cell_size))
+    # Cells are packed into one bigint (row in the high 32 bits, column offset
+    # by 2^31 in the low ones) so that de-duplicating the cells of overlapping
+    # ring envelopes (holes, touching parts) is a hash-based array_distinct.
     with_edges = polygons.select(
         *key_cols,
         id_col,
@@ -107,22 +110,23 @@ def tract_cells(polygons: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
                   transform(
                     sequence(CAST(floor(array_min(transform(r, p -> p.x)) / {s}) AS BIGINT),
                              CAST(floor(array_max(transform(r, p -> p.x)) / {s}) AS BIGINT)),
-                    cx -> named_struct('cx', cx, 'cy', cy)))))))
+                    cx -> shiftleft(cy, 32) + (cx + 2147483648)))))))
             """
         ).alias("cells"),
     )
     exploded = with_edges.select(*key_cols, id_col, "edges", F.explode("cells").alias("cell"))
-    return exploded.select(
-        *key_cols,
-        F.col("cell.cx").alias("cell_x"),
-        F.col("cell.cy").alias("cell_y"),
-        id_col,
+    cells = exploded.select(
+        *key_cols, id_col, "edges",
+        (F.col("cell").bitwiseAND(F.lit(0xFFFFFFFF)) - F.lit(2147483648)).alias("cell_x"),
+        F.shiftright("cell", 32).alias("cell_y"))
+    return cells.select(
+        *key_cols, "cell_x", "cell_y", id_col,
         F.expr(
             f"""
             filter(edges, e ->
-              CAST(floor(least(e.y1, e.y2) / {s}) AS BIGINT) <= cell.cy
-              AND CAST(floor(greatest(e.y1, e.y2) / {s}) AS BIGINT) >= cell.cy
-              AND CAST(floor(greatest(e.x1, e.x2) / {s}) AS BIGINT) >= cell.cx)
+              CAST(floor(least(e.y1, e.y2) / {s}) AS BIGINT) <= cell_y
+              AND CAST(floor(greatest(e.y1, e.y2) / {s}) AS BIGINT) >= cell_y
+              AND CAST(floor(greatest(e.x1, e.x2) / {s}) AS BIGINT) >= cell_x)
             """
         ).alias("cell_edges"),
     ).filter(F.size("cell_edges") > 0)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import TRACT_GEO_PREFIX, extract_tract_geoid, scrub_number
+from lodgelens.sources.tables import Inputs
 
 # Column of the export holding the median household income estimate.
 INCOME_ESTIMATE_COLUMN = "B19013_001E"
@@ -35,3 +36,8 @@ FROM tract_income
 WHERE starts_with(GEO_ID, '1400000US')
   AND length(regexp_extract(GEO_ID, 'US([0-9]{11})$', 1)) = 11
 """
+
+
+def run_parse_tract_income(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed tract income of the export under ``root``."""
+    return parse_tract_income(Inputs(spark, root).income)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.operators.spatial import envelope_columns
+from lodgelens.sources.tables import Inputs
 
 
 def decode_tract_shapes(shapes: DataFrame) -> DataFrame:
@@ -86,3 +87,11 @@ SELECT layer, record_no, GEOID AS tract_geoid, rings,
        list_max(list_transform(flatten(rings), lambda p: p.y)) AS ymax
 FROM tract_shapes WHERE rings IS NOT NULL
 """
+
+
+def run_decode_tract_shapes(spark: SparkSession, root: str) -> DataFrame:
+    return decode_tract_shapes(Inputs(spark, root).shapes)
+
+
+def run_tract_shape_validation(spark: SparkSession, root: str) -> DataFrame:
+    return tract_shape_validation(Inputs(spark, root).shapes)
