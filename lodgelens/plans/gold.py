@@ -88,6 +88,11 @@ def fact_listing_summary(silver: DataFrame) -> DataFrame:
     return with_date_parts(silver).select(*LISTING_FACT_COLUMNS)
 
 
+def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
+    """First ``n`` rows in ``order`` (ascending, NULLs last)."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)
+
+
 def run_fact_neighborhood_month(spark: SparkSession, root: str) -> DataFrame:
     return fact_neighborhood_month(silver_of(spark, root))
 
