@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.bands import safe_ratio
+from lodgelens.operators.graph import component_sizes, connected_components
 from lodgelens.operators.joins import broadcast_if_small
 from lodgelens.operators.spatial import DEFAULT_CELL_SIZE
 from lodgelens.plans.gold import (LISTING_FACT_DEF, NB, NEIGHBORHOOD_FACT_DEF, fact_listing_summary,
@@ -193,6 +194,16 @@ def host_listing_transfers(silver: DataFrame) -> DataFrame:
             .select("city", "listing_id", "snapshot_date", "from_host", F.col("host").alias("to_host")))
 
 
+def host_transfer_components(transfers: DataFrame) -> DataFrame:
+    """Groups of hosts linked by handing listings to each other.
+
+    Every host in at least one transfer gets the smallest host id of its
+    connected component (undirected) and the component's size.
+    """
+    comps = connected_components(transfers, "from_host", "to_host")
+    return component_sizes(comps).select(F.col("vertex").alias("host_id"), "component", "size")
+
+
 # ----------------------------------------------------------------------------
 # Geography and income coverage
 # ----------------------------------------------------------------------------
@@ -426,6 +437,10 @@ def run_host_listing_transfers(spark, root):
     return host_listing_transfers(silver_of(spark, root))
 
 
+def run_host_transfer_components(spark, root):
+    return host_transfer_components(host_listing_transfers(silver_of(spark, root)))
+
+
 def run_income_coverage_report(spark, root):
     return income_coverage_report(silver_of(spark, root))
 
@@ -631,5 +646,16 @@ SELECT f.city, f.snapshot_date, f.shard, f.deliveries, f.cur AS current_delivere
   CAST(floor((epoch(f.cur) - epoch(f.first)) / 86400) AS INTEGER) AS lag_days
 FROM f"""
 
+HOST_TRANSFER_COMPONENTS_SQL = with_facts() + """,
+h AS (SELECT city, listing_id, snapshot_date, min(host_id) AS host FROM silver GROUP BY ALL),
+l AS (SELECT *, lag(host) OVER (PARTITION BY city, listing_id ORDER BY snapshot_date) AS from_host FROM h),
+t AS (SELECT from_host, host AS to_host FROM l
+      WHERE from_host IS NOT NULL AND host IS NOT NULL AND from_host <> host),
+links AS (SELECT from_host AS a, to_host AS b FROM t UNION SELECT to_host, from_host FROM t),
+reach AS (SELECT * FROM (WITH RECURSIVE r(v, w) AS (
+            SELECT a, a FROM links UNION SELECT r.v, links.b FROM r JOIN links ON r.w = links.a)
+          SELECT v, min(w) AS component FROM r GROUP BY v))
+SELECT v AS host_id, component, count(*) OVER (PARTITION BY component) AS size FROM reach"""
+
 PREVIEW_FACTS_SQL = with_facts(NEIGHBORHOOD_FACT_DEF) + """
 SELECT * FROM fnm ORDER BY city NULLS LAST, neighbourhood_cleansed NULLS LAST, year NULLS LAST, month NULLS LAST LIMIT 5"""
