@@ -63,4 +63,28 @@ def is_local_fs(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-__all__ = ["checkpoint_root", "run_folder", "path_exists", "local_path", "is_local_fs", "os"]
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Operators that run Python on executors (``mapInPandas`` and friends)
+    call this once per application; the package is zipped and distributed
+    through Spark's own file distribution, like ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_lodgelens_shipped", False):
+        return
+    import zipfile
+
+    import lodgelens
+
+    pkg_dir = os.path.dirname(os.path.abspath(lodgelens.__file__))
+    dest = tempfile.mkdtemp(prefix="lodgelens-pyfiles-")
+    archive = os.path.join(dest, "lodgelens.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    sc._lodgelens_shipped = True
