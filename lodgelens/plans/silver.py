@@ -93,15 +93,20 @@ def assign_tracts(points: DataFrame, shapes: DataFrame, manifest: DataFrame,
 
 
 def listings_enriched(snapshots: DataFrame, manifest: DataFrame, shapes: DataFrame,
-                      income: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
-    """The silver table: current, valid, tract-placed listing rows with income."""
+                      income: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
+                      extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """The silver table: current, valid, tract-placed listing rows with income.
+
+    ``extra_columns`` (such as ``shard``) are carried through after the
+    silver columns.
+    """
     rows = current_rows(snapshots, manifest)
     valid = valid_listing_rows(rows).withColumn(
         "neighbourhood_key", neighbourhood_key("neighbourhood_cleansed", "neighbourhood"))
     placed = assign_tracts(valid, shapes, manifest, cell_size)
     tract_income = broadcast_if_small(parse_tract_income(income))
     enriched = placed.join(tract_income, ["city", "tract_geoid"], "left")
-    return enriched.select(*SILVER_COLUMNS)
+    return enriched.select(*SILVER_COLUMNS, *extra_columns)
 
 
 def tract_assignment(snapshots: DataFrame, manifest: DataFrame, shapes: DataFrame,
