@@ -73,3 +73,8 @@ def scrub_number(text: Column | str) -> Column:
     """
     digits = F.regexp_replace(_col(text), r"[^0-9]", "")
     return F.when(digits != "", digits.cast("double"))
+
+
+def parse_price(text: Column | str) -> Column:
+    """Nightly price such as ``$1,234.00`` as a double; NULL when not a price."""
+    return parse_decimal(F.regexp_replace(_col(text), r"^\$|,", ""))
