@@ -15,11 +15,11 @@ from lodgelens.functions.bands import safe_ratio
 from lodgelens.operators.graph import component_sizes, connected_components
 from lodgelens.operators.joins import broadcast_if_small
 from lodgelens.operators.spatial import DEFAULT_CELL_SIZE
-from lodgelens.plans.gold import (LISTING_FACT_DEF, NB, NEIGHBORHOOD_FACT_DEF, fact_listing_summary,
-                                  fact_neighborhood_month, preview, with_date_parts, with_facts)
+from lodgelens.plans.gold import (LISTING_FACT_DEF, NB, NEIGHBORHOOD_FACT_DEF, preview, with_date_parts,
+                                  with_facts)
 from lodgelens.plans.silver import (ASSIGNED_CTE, CURRENT_ROWS_CTE, assign_tracts,
                                     valid_listing_rows)
-from lodgelens.plans.silver_source import silver_of
+from lodgelens.plans.silver_source import gold_of, silver_of
 from lodgelens.sources.tables import FILE_KEY, Inputs, current_rows
 
 # Standard room types reported in their own column, with the column names.
@@ -460,7 +460,7 @@ def run_tract_coverage_report(spark, root):
 
 
 def run_revenue_quartiles(spark, root):
-    return revenue_quartiles(fact_listing_summary(silver_of(spark, root)))
+    return revenue_quartiles(gold_of(spark, root)["fact_listing_summary"])
 
 
 def run_neighbourhood_key_variants(spark, root):
@@ -485,7 +485,7 @@ def run_approx_distinct_listings(spark, root):
 
 
 def run_approx_median_revenue(spark, root):
-    return approx_median_revenue(fact_listing_summary(silver_of(spark, root)))
+    return approx_median_revenue(gold_of(spark, root)["fact_listing_summary"])
 
 
 def run_approx_heavy_hosts(spark, root):
@@ -493,7 +493,7 @@ def run_approx_heavy_hosts(spark, root):
 
 
 def run_preview_facts(spark, root):
-    return preview(fact_neighborhood_month(silver_of(spark, root)), ["city", NB, "year", "month"])
+    return preview(gold_of(spark, root)["fact_neighborhood_month"], ["city", NB, "year", "month"])
 
 
 # ----------------------------------------------------------------------------

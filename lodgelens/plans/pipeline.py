@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lodgelens.operators.spatial import DEFAULT_CELL_SIZE
 from lodgelens.plans.gold import (HOST_FACT_COLUMNS, LISTING_FACT_COLUMNS, LISTING_FACT_DEF, NB,
@@ -20,7 +19,8 @@ from lodgelens.plans.gold import (HOST_FACT_COLUMNS, LISTING_FACT_COLUMNS, LISTI
                                   fact_listing_summary, fact_neighborhood_month, preview, with_facts)
 from lodgelens.plans.marts import MART_NAMES, all_marts
 from lodgelens.plans.silver import SILVER_COLUMNS, listings_enriched, quarantine_bad_coordinates
-from lodgelens.plans.silver_source import silver_of
+from lodgelens.plans.silver_source import (LISTING_FACT_SCHEMA, NEIGHBORHOOD_FACT_SCHEMA, SILVER_SCHEMA,
+                                           gold_of)
 from lodgelens.session import run_folder
 from lodgelens.sinks.writers import (materialize_table, publish_table, read_layer,
                                      sink_dynamic_overwrite, sink_full_overwrite)
@@ -28,25 +28,6 @@ from lodgelens.sources.tables import Inputs, current_rows
 
 SILVER_PARTITIONS = ("city", "snapshot_date")
 FACT_PARTITIONS = ("city", "year")
-
-_DOUBLES = {"latitude", "longitude", "accommodates", "availability_365", "number_of_reviews",
-            "reviews_per_month", "estimated_occupancy_l365d", "estimated_revenue_l365d", "median_income"}
-SILVER_SCHEMA = T.StructType([
-    T.StructField(c, T.DoubleType() if c in _DOUBLES else
-                  T.DateType() if c == "snapshot_date" else T.StringType())
-    for c in SILVER_COLUMNS])
-
-NEIGHBORHOOD_FACT_SCHEMA = T.StructType(
-    [T.StructField("city", T.StringType()), T.StructField(NB, T.StringType()),
-     T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
-     T.StructField("listing_count", T.LongType())]
-    + [T.StructField(c, T.DoubleType()) for c in NEIGHBORHOOD_FACT_COLUMNS[5:]])
-LISTING_FACT_SCHEMA = T.StructType(
-    [T.StructField("listing_id", T.StringType()), T.StructField("city", T.StringType()),
-     T.StructField(NB, T.StringType()), T.StructField("year", T.IntegerType()),
-     T.StructField("month", T.IntegerType()), T.StructField("room_type", T.StringType())]
-    + [T.StructField(c, T.DoubleType()) for c in LISTING_FACT_COLUMNS[6:]])
-
 # Tags of the per-city tables combined by the tagged unions.
 CITY_TAGS = {"northport": "NP", "cedar_valley": "CV", "east_harbor": "EH", "west_bay": "WB"}
 
@@ -313,11 +294,11 @@ def run_partition_overwrite_modes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_union_neighborhood_all(spark: SparkSession, root: str) -> DataFrame:
-    return union_tagged(split_by_city(fact_neighborhood_month(silver_of(spark, root)), CITY_TAGS))
+    return union_tagged(split_by_city(gold_of(spark, root)["fact_neighborhood_month"], CITY_TAGS))
 
 
 def run_union_listing_all(spark: SparkSession, root: str) -> DataFrame:
-    return union_tagged(split_by_city(fact_listing_summary(silver_of(spark, root)), CITY_TAGS))
+    return union_tagged(split_by_city(gold_of(spark, root)["fact_listing_summary"], CITY_TAGS))
 
 
 # ----------------------------------------------------------------------------
@@ -332,3 +313,36 @@ UNION_NEIGHBORHOOD_ALL_SQL = with_facts(NEIGHBORHOOD_FACT_DEF) + (
     f"SELECT {_TAG_CASE}, * EXCLUDE (city) FROM fnm WHERE {_TAGGED}")
 UNION_LISTING_ALL_SQL = with_facts(LISTING_FACT_DEF) + (
     f"SELECT {_TAG_CASE}, * EXCLUDE (city) FROM fls WHERE {_TAGGED}")
+
+PARTITION_OVERWRITE_MODES_SQL = with_facts() + """
+SELECT 'dynamic' AS mode, count(DISTINCT (city, snapshot_date)) AS partitions, count(*) AS rows FROM silver
+UNION ALL
+SELECT 'static', count(DISTINCT (city, snapshot_date)), count(*) FROM silver WHERE city = 'northport'"""
+
+
+def _count_of(name: str, sql: str, label: str = "table_name") -> str:
+    return f"SELECT '{name}' AS {label}, count(*) AS row_count FROM ({sql})"
+
+
+def _publish_report_sql() -> str:
+    from lodgelens.plans.gold import (FACT_HOST_SUMMARY_SQL, FACT_LISTING_SUMMARY_SQL,
+                                      FACT_NEIGHBORHOOD_MONTH_SQL)
+    parts = [_count_of("FACT_NEIGHBORHOOD_MONTH", FACT_NEIGHBORHOOD_MONTH_SQL),
+             _count_of("FACT_HOST_SUMMARY", FACT_HOST_SUMMARY_SQL),
+             _count_of("FACT_LISTING_SUMMARY", FACT_LISTING_SUMMARY_SQL)]
+    return "SELECT table_name, row_count, true AS success FROM (" + " UNION ALL ".join(parts) + ")"
+
+
+def _mart_counts_sql() -> str:
+    from lodgelens.plans import marts
+    sqls = {"market_health": marts.MARKET_HEALTH_SQL, "price_supply_trends": marts.PRICE_SUPPLY_TRENDS_SQL,
+            "roomtype_by_income": marts.ROOMTYPE_BY_INCOME_SQL,
+            "income_tier_comparison": marts.INCOME_TIER_COMPARISON_SQL,
+            "host_concentration": marts.HOST_CONCENTRATION_SQL, "saturation_risk": marts.SATURATION_RISK_SQL}
+    return " UNION ALL ".join(_count_of(n, sqls[n], "name") for n in MART_NAMES)
+
+
+PUBLISH_GOLD_SQL = _publish_report_sql()
+END_TO_END_REFRESH_SQL = PUBLISH_GOLD_SQL
+REGISTER_MARTS_SQL = _mart_counts_sql()
+MATERIALIZE_MARTS_SQL = REGISTER_MARTS_SQL

@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.bands import safe_ratio
 from lodgelens.operators.profiles import duplicate_keys, null_profile, rows_per, value_ranges
-from lodgelens.plans.gold import (HOST_FACT_DEF, LISTING_FACT_DEF, NB, NEIGHBORHOOD_FACT_DEF,
-                                  fact_host_summary, fact_listing_summary, fact_neighborhood_month,
-                                  with_facts)
-from lodgelens.plans.silver_source import silver_of
+from lodgelens.plans.gold import HOST_FACT_DEF, LISTING_FACT_DEF, NB, NEIGHBORHOOD_FACT_DEF, with_facts
+from lodgelens.plans.silver_source import gold_of
 
 # City whose listing-fact NULL percentages are reported by default.
 DEFAULT_NULL_PCT_CITY = "west_bay"
@@ -110,15 +108,15 @@ def dq_host_ratio_check(hfact: DataFrame, n: int = 20) -> DataFrame:
 
 
 def _nfact(spark: SparkSession, root: str) -> DataFrame:
-    return fact_neighborhood_month(silver_of(spark, root))
+    return gold_of(spark, root)["fact_neighborhood_month"]
 
 
 def _hfact(spark: SparkSession, root: str) -> DataFrame:
-    return fact_host_summary(silver_of(spark, root))
+    return gold_of(spark, root)["fact_host_summary"]
 
 
 def _lfact(spark: SparkSession, root: str) -> DataFrame:
-    return fact_listing_summary(silver_of(spark, root))
+    return gold_of(spark, root)["fact_listing_summary"]
 
 
 def run_dq_listing_null_pct(spark, root):

@@ -83,9 +83,10 @@ def assign_tracts(points: DataFrame, shapes: DataFrame, manifest: DataFrame,
     """Left point-in-polygon join of valid rows against their city's layer.
 
     ``points`` must carry ``city``, ``snapshot_date``, ``longitude`` and
-    ``latitude``.  Adds ``tract_geoid``; keeps every input row.
+    ``latitude`` (and may already carry ``tract_layer``/``tract_vintage``).
+    Adds ``tract_geoid``; keeps every input row.
     """
-    located = with_layers(points, manifest)
+    located = points if "tract_layer" in points.columns else with_layers(points, manifest)
     polygons = layer_polygons(shapes, listed_snapshots(manifest))
     cells = tract_cells(polygons, cell_size)
     joined = point_in_polygon_join(located, cells, cell_size=cell_size)
@@ -100,7 +101,7 @@ def listings_enriched(snapshots: DataFrame, manifest: DataFrame, shapes: DataFra
     ``extra_columns`` (such as ``shard``) are carried through after the
     silver columns.
     """
-    rows = current_rows(snapshots, manifest)
+    rows = current_rows(snapshots, manifest, with_layer=True)
     valid = valid_listing_rows(rows).withColumn(
         "neighbourhood_key", neighbourhood_key("neighbourhood_cleansed", "neighbourhood"))
     placed = assign_tracts(valid, shapes, manifest, cell_size)
@@ -112,7 +113,8 @@ def listings_enriched(snapshots: DataFrame, manifest: DataFrame, shapes: DataFra
 def tract_assignment(snapshots: DataFrame, manifest: DataFrame, shapes: DataFrame,
                      cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Every valid current row with the tract that strictly contains it."""
-    rows = current_rows(snapshots, manifest).select("city", "snapshot_date", "id", "latitude", "longitude")
+    rows = current_rows(snapshots, manifest, with_layer=True).select(
+        "city", "snapshot_date", "id", "latitude", "longitude", "tract_layer", "tract_vintage")
     valid = valid_listing_rows(rows)
     placed = assign_tracts(valid, shapes, manifest, cell_size)
     return placed.select("city", "snapshot_date", "listing_id", "longitude", "latitude", "tract_geoid")

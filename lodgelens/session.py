@@ -18,12 +18,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local-mode session without the setting gets a fresh folder of its
     own, so tests and single-machine runs work out of the box.
     """
+    root = spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         spark.sparkContext.setCheckpointDir(root)
-        return root
+        return spark.sparkContext.getCheckpointDir() or root
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
@@ -31,9 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "executor can reach before running jobs that write tables"
         )
     root = tempfile.mkdtemp(prefix="lodgelens-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -59,6 +59,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Identity of the files under ``paths``: names, sizes and modification times.
+
+    Listing is metadata only; any change to an input file changes the result.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            parts.append(f"{path}:absent")
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    import hashlib
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
 def is_local_fs(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 

@@ -25,7 +25,7 @@ def layer_polygons(shapes: DataFrame, layers: DataFrame) -> DataFrame:
     wanted = layers.select(F.col("tract_layer").alias("layer"),
                            F.col("tract_vintage").alias("vintage")).distinct()
     return (unique_records(shapes.filter(F.col("rings").isNotNull())
-                           .join(F.broadcast(wanted), ["layer", "vintage"], "left_semi"))
+                           .join(wanted, ["layer", "vintage"], "left_semi"))
             .select("layer", "record_no", F.col("GEOID").alias("tract_geoid"), "rings"))
 
 

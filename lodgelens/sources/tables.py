@@ -76,12 +76,23 @@ def latest_deliveries(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*FILE_KEY).agg(F.max("delivered_at").alias("delivered_at"))
 
 
-def current_rows(snapshots: DataFrame, manifest: DataFrame) -> DataFrame:
+def current_deliveries(snapshots: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The current delivery of every file of a manifest-listed snapshot, with
+    the snapshot's boundary layer and vintage (one small row per file)."""
+    listed = listed_snapshots(manifest)
+    return latest_deliveries(snapshots).join(listed, list(SNAPSHOT_KEY), "inner")
+
+
+def current_rows(snapshots: DataFrame, manifest: DataFrame, with_layer: bool = False) -> DataFrame:
     """Rows of manifest-listed snapshots from the latest delivery of their file.
 
-    Repeated records stay.  Both filters are semi-joins against small,
-    size-checked tables, so the wide listing rows are never shuffled.
+    Repeated records stay.  The manifest filter and the latest-delivery
+    filter are one join against the small, size-checked table of current
+    file deliveries, so the wide listing rows are never shuffled.  With
+    ``with_layer`` the rows also get ``tract_layer`` and ``tract_vintage``.
     """
-    rows = manifest_rows(snapshots, manifest)
-    current = broadcast_if_small(latest_deliveries(rows))
-    return rows.join(current, [*FILE_KEY, "delivered_at"], "left_semi")
+    current = broadcast_if_small(current_deliveries(snapshots, manifest))
+    keys = [*FILE_KEY, "delivered_at"]
+    if with_layer:
+        return snapshots.join(current, keys, "inner")
+    return snapshots.join(current.select(*keys), keys, "left_semi")

@@ -1,13 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lodgelens.plans import gold, marts, quality
+from lodgelens.plans import gold, marts, quality, silver_source
 from tests.support import assert_same_rows
 
 CASES = [
-    (gold.run_fact_neighborhood_month, gold.FACT_NEIGHBORHOOD_MONTH_SQL),
-    (gold.run_fact_host_summary, gold.FACT_HOST_SUMMARY_SQL),
-    (gold.run_fact_listing_summary, gold.FACT_LISTING_SUMMARY_SQL),
+    (silver_source.run_fact_neighborhood_month, gold.FACT_NEIGHBORHOOD_MONTH_SQL),
+    (silver_source.run_fact_host_summary, gold.FACT_HOST_SUMMARY_SQL),
+    (silver_source.run_fact_listing_summary, gold.FACT_LISTING_SUMMARY_SQL),
     (marts.run_market_health, marts.MARKET_HEALTH_SQL),
     (marts.run_price_supply_trends, marts.PRICE_SUPPLY_TRENDS_SQL),
     (marts.run_roomtype_by_income, marts.ROOMTYPE_BY_INCOME_SQL),
@@ -94,6 +94,6 @@ def test_empty_profiles_give_null_rates(spark):
 
 
 def test_injected_duplicates_are_reported(spark, sf0001):
-    nfact = gold.run_fact_neighborhood_month(spark, sf0001)
+    nfact = silver_source.run_fact_neighborhood_month(spark, sf0001)
     doubled = nfact.unionByName(nfact.limit(3))
     assert quality.dq_neighborhood_duplicates(doubled).count() == 3
