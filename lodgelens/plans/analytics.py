@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.bands import safe_ratio
+from lodgelens.functions.parsing import parse_price
 from lodgelens.operators.graph import component_sizes, connected_components
 from lodgelens.operators.joins import broadcast_if_small
 from lodgelens.operators.spatial import DEFAULT_CELL_SIZE
@@ -292,6 +293,44 @@ def revenue_quartiles(lfact: DataFrame) -> DataFrame:
                     F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")))
 
 
+# Licence status classes, in report order: a licence number, an exemption,
+# a pending application, or nothing.
+LICENSE_CLASSES = ("licensed", "exempt", "pending", "missing")
+
+
+def license_status(license_text: F.Column) -> F.Column:
+    """Class of a licence field: ``Exempt``/``pending`` (any case, outer spaces
+    ignored), missing when NULL or blank, otherwise a licence number."""
+    t = F.lower(F.trim(license_text))
+    return (F.when(license_text.isNull() | (t == ""), "missing")
+            .when(t == "exempt", "exempt").when(t == "pending", "pending").otherwise("licensed"))
+
+
+def license_status_by_city(silver: DataFrame) -> DataFrame:
+    """Distinct listings per licence class, per city and snapshot, and the licensed share.
+
+    A listing counts once per snapshot, with the smallest licence text of its rows.
+    """
+    per_listing = (silver.groupBy("city", "snapshot_date", "listing_id")
+                   .agg(F.min("license").alias("license"))
+                   .withColumn("status", license_status(F.col("license"))))
+    counts = per_listing.groupBy("city", "snapshot_date").agg(
+        *[F.count_if(F.col("status") == c).alias(c) for c in LICENSE_CLASSES],
+        F.count(F.lit(1)).alias("listings"))
+    return counts.withColumn("licensed_share", safe_ratio(F.col("licensed"), F.col("listings")))
+
+
+def nightly_price_by_neighbourhood(silver: DataFrame) -> DataFrame:
+    """Listing rows with a parseable nightly price, and its exact median and mean,
+    per city, neighbourhood, room type and month."""
+    priced = with_date_parts(silver).withColumn("nightly_price", parse_price("price")) \
+        .filter(F.col("nightly_price").isNotNull() & ~F.isnan("nightly_price"))
+    return priced.groupBy("city", NB, "room_type", "year", "month").agg(
+        F.count(F.lit(1)).alias("priced_rows"),
+        F.median("nightly_price").alias("median_price"),
+        F.avg("nightly_price").alias("avg_price"))
+
+
 # ----------------------------------------------------------------------------
 # Raw-row reports
 # ----------------------------------------------------------------------------
@@ -307,8 +346,17 @@ def neighbourhood_key_variants(rows: DataFrame) -> DataFrame:
 
 
 def duplicate_listing_rows(rows: DataFrame) -> DataFrame:
-    """Groups of identical current rows (NULLs equal) with more than one copy."""
-    grouped = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Groups of identical current rows (NULLs equal) with more than one copy.
+
+    Copies share their (file, id) key, so keys seen more than once are found
+    first with a narrow aggregate; only the rows of those keys are then
+    compared on every column, instead of shuffling every wide record.
+    """
+    key = [*FILE_KEY, "id"]
+    repeated = (rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select(*key))
+    candidates = rows.join(repeated, key, "left_semi")
+    grouped = candidates.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.filter(F.col("copies") > 1).select("city", "snapshot_date", "shard", "id", "copies")
 
 
@@ -441,6 +489,14 @@ def run_host_transfer_components(spark, root):
     return host_transfer_components(host_listing_transfers(silver_of(spark, root)))
 
 
+def run_license_status_by_city(spark, root):
+    return license_status_by_city(silver_of(spark, root))
+
+
+def run_nightly_price_by_neighbourhood(spark, root):
+    return nightly_price_by_neighbourhood(silver_of(spark, root))
+
+
 def run_income_coverage_report(spark, root):
     return income_coverage_report(silver_of(spark, root))
 
@@ -659,3 +715,24 @@ SELECT v AS host_id, component, count(*) OVER (PARTITION BY component) AS size F
 
 PREVIEW_FACTS_SQL = with_facts(NEIGHBORHOOD_FACT_DEF) + """
 SELECT * FROM fnm ORDER BY city NULLS LAST, neighbourhood_cleansed NULLS LAST, year NULLS LAST, month NULLS LAST LIMIT 5"""
+
+LICENSE_STATUS_BY_CITY_SQL = with_facts() + """,
+pl AS (SELECT city, snapshot_date, listing_id, min(license) AS lic FROM silver GROUP BY ALL),
+st AS (SELECT *, CASE WHEN lic IS NULL OR trim(lic, ' ') = '' THEN 'missing'
+                      WHEN lower(trim(lic, ' ')) = 'exempt' THEN 'exempt'
+                      WHEN lower(trim(lic, ' ')) = 'pending' THEN 'pending' ELSE 'licensed' END AS status FROM pl)
+SELECT city, snapshot_date,
+  count(*) FILTER (WHERE status = 'licensed') AS licensed, count(*) FILTER (WHERE status = 'exempt') AS exempt,
+  count(*) FILTER (WHERE status = 'pending') AS pending, count(*) FILTER (WHERE status = 'missing') AS missing,
+  count(*) AS listings, CAST(count(*) FILTER (WHERE status = 'licensed') AS DOUBLE) / count(*) AS licensed_share
+FROM st GROUP BY ALL"""
+
+NIGHTLY_PRICE_BY_NEIGHBOURHOOD_SQL = with_facts() + """,
+p AS (SELECT city, neighbourhood_cleansed, room_type, CAST(year(snapshot_date) AS INTEGER) AS year,
+             CAST(month(snapshot_date) AS INTEGER) AS month,
+             CASE WHEN regexp_full_match(regexp_replace(price, '^[$]|,', '', 'g'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(regexp_replace(price, '^[$]|,', '', 'g') AS DOUBLE) END AS nightly_price
+      FROM silver)
+SELECT city, neighbourhood_cleansed, room_type, year, month, count(*) AS priced_rows,
+       median(nightly_price) AS median_price, avg(nightly_price) AS avg_price
+FROM p WHERE nightly_price IS NOT NULL GROUP BY ALL"""

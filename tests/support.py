@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
-
 import duckdb
 import numpy as np
 
@@ -42,7 +40,7 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, int):
         return float(v)
     if hasattr(v, "isoformat"):
@@ -51,6 +49,23 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    """Sort key of a normalised value: floats rounded to six significant digits."""
+    if isinstance(v, float) and math.isfinite(v):
+        return ("f", float(f"{v:.6g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return (type(v).__name__, v if v is not None else "")
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def normalized(rows) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in rows]
 
@@ -58,16 +73,16 @@ def normalized(rows) -> list[tuple]:
 def assert_same_rows(sdf, root: str, sql: str, *, ordered: bool = False) -> None:
     """The DataFrame holds exactly the rows of the reference SQL (as a multiset).
 
-    Doubles compare to nine significant digits; columns must agree by name
+    Doubles compare with a relative tolerance of 1e-9; columns must agree by name
     and position.
     """
     got_rows = sdf.collect()
     names, want_rows = duckdb_rows(root, sql)
     assert list(sdf.columns) == names, (list(sdf.columns), names)
     g, w = normalized(got_rows), normalized(want_rows)
-    if ordered:
-        assert g == w
-        return
-    cg, cw = Counter(g), Counter(w)
-    missing, extra = list((cw - cg).elements())[:5], list((cg - cw).elements())[:5]
-    assert cg == cw, f"missing {missing} extra {extra}"
+    if not ordered:
+        g = sorted(g, key=lambda r: repr(_coarse(r)))
+        w = sorted(w, key=lambda r: repr(_coarse(r)))
+    assert len(g) == len(w), f"row counts differ: {len(g)} vs {len(w)}"
+    bad = [(x, y) for x, y in zip(g, w) if not _close(x, y)]
+    assert not bad, f"{len(bad)} rows differ, e.g. got {bad[0][0]} want {bad[0][1]}"
