@@ -78,3 +78,8 @@ def scrub_number(text: Column | str) -> Column:
 def parse_price(text: Column | str) -> Column:
     """Nightly price such as ``$1,234.00`` as a double; NULL when not a price."""
     return parse_decimal(F.regexp_replace(_col(text), r"^\$|,", ""))
+
+
+def make_point(lon: Column | str, lat: Column | str) -> Column:
+    """A point struct, longitude first: ``struct(x, y)``."""
+    return F.struct(_col(lon).alias("x"), _col(lat).alias("y"))

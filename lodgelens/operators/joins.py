@@ -3,22 +3,32 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Default ceiling on rows for a side we are willing to broadcast.  Dimension
-# tables here (manifest, file deliveries, tract cells, income) stay far below.
+# Default ceilings for a side we are willing to broadcast.  Dimension tables
+# here (manifest, file deliveries, tract cells, income) stay far below them.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 512 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` hinted for broadcast if it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       row_bytes: Column | None = None,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Return ``df`` hinted for broadcast if it is proven small, else unchanged.
 
-    The check is a bounded count (it stops after ``max_rows + 1`` rows), and
-    the side is persisted so the count and the join share one computation.
-    Beyond the bound the plain DataFrame is returned and Spark picks a
-    shuffled join, with adaptive execution handling skew.
+    The check is bounded: it looks at no more than ``max_rows + 1`` rows.
+    With ``row_bytes`` (an estimate of each row's in-memory size, for rows
+    carrying arrays) the summed estimate must also stay within ``max_bytes``.
+    The side is persisted so the check and the join share one computation.
+    Beyond the bound the plain DataFrame is returned: Spark then plans a
+    shuffled join and adaptive execution splits skewed partitions.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    head = df.limit(max_rows + 1)
+    if row_bytes is None:
+        small = head.count() <= max_rows
+    else:
+        n, size = head.agg(F.count(F.lit(1)), F.sum(row_bytes)).first()
+        small = n <= max_rows and (size or 0) <= max_bytes
+    return F.broadcast(df) if small else df

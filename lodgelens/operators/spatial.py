@@ -34,8 +34,6 @@ from lodgelens.operators.joins import broadcast_if_small
 # boundaries agree with the edge-to-cell assignment bit for bit.
 DEFAULT_CELL_SIZE = 1.0 / 64.0
 
-EDGE_TYPE = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
-
 
 def ring_edges_expr(rings: str) -> str:
     """SQL for all edges of all rings, closing open rings, without zero-length edges."""
@@ -144,7 +142,9 @@ def point_in_polygon_join(points: DataFrame, cells: DataFrame, *,
     ``cells`` comes from :func:`tract_cells` with the same ``cell_size``.
     With ``how="left"`` a point in no polygon keeps one row with NULL
     ``id_col``; a point in k overlapping polygons gets k rows.  The cell
-    table is broadcast when its row count is proven small.
+    table is broadcast when its rows and estimated bytes are proven small;
+    otherwise both sides shuffle on (keys, cell) and adaptive execution
+    splits dense cells.
     """
     s = float(cell_size)
     renamed = cells.select(
@@ -154,7 +154,9 @@ def point_in_polygon_join(points: DataFrame, cells: DataFrame, *,
         F.col(id_col).alias("_pip_id"),
         F.col("cell_edges").alias("_pip_edges"),
     )
-    right = broadcast_if_small(renamed)
+    # Size of a cell row: keys and id plus four doubles per edge.
+    row_bytes = F.lit(96) + F.size("_pip_edges") * F.lit(40)
+    right = broadcast_if_small(renamed, row_bytes=row_bytes)
     left = points.withColumn("_pt_cx", F.floor(F.col(x) / F.lit(s))).withColumn(
         "_pt_cy", F.floor(F.col(y) / F.lit(s)))
     cond = (F.col("_pt_cx") == F.col("_pip_cx")) & (F.col("_pt_cy") == F.col("_pip_cy"))

@@ -453,102 +453,102 @@ def _current(spark: SparkSession, root: str) -> DataFrame:
     return current_rows(i.snapshots, i.manifest)
 
 
-def run_listing_churn(spark, root):
+def run_listing_churn(spark: SparkSession, root: str) -> DataFrame:
     return listing_churn(silver_of(spark, root), Inputs(spark, root).manifest)
 
 
-def run_listing_history_scd2(spark, root):
+def run_listing_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return scd2_history(listing_states(silver_of(spark, root)))
 
 
-def run_room_type_mix(spark, root):
+def run_room_type_mix(spark: SparkSession, root: str) -> DataFrame:
     return room_type_mix(silver_of(spark, root))
 
 
-def run_city_snapshot_summary(spark, root):
+def run_city_snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
     return city_snapshot_summary(silver_of(spark, root))
 
 
-def run_host_portfolio_size(spark, root):
+def run_host_portfolio_size(spark: SparkSession, root: str) -> DataFrame:
     return host_portfolio_size(silver_of(spark, root))
 
 
-def run_host_multi_city(spark, root):
+def run_host_multi_city(spark: SparkSession, root: str) -> DataFrame:
     return host_multi_city(silver_of(spark, root))
 
 
-def run_top_hosts_per_city(spark, root):
+def run_top_hosts_per_city(spark: SparkSession, root: str) -> DataFrame:
     return top_hosts_per_city(silver_of(spark, root))
 
 
-def run_host_listing_transfers(spark, root):
+def run_host_listing_transfers(spark: SparkSession, root: str) -> DataFrame:
     return host_listing_transfers(silver_of(spark, root))
 
 
-def run_host_transfer_components(spark, root):
+def run_host_transfer_components(spark: SparkSession, root: str) -> DataFrame:
     return host_transfer_components(host_listing_transfers(silver_of(spark, root)))
 
 
-def run_license_status_by_city(spark, root):
+def run_license_status_by_city(spark: SparkSession, root: str) -> DataFrame:
     return license_status_by_city(silver_of(spark, root))
 
 
-def run_nightly_price_by_neighbourhood(spark, root):
+def run_nightly_price_by_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
     return nightly_price_by_neighbourhood(silver_of(spark, root))
 
 
-def run_income_coverage_report(spark, root):
+def run_income_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     return income_coverage_report(silver_of(spark, root))
 
 
-def run_neighbourhood_tract_crosswalk(spark, root):
+def run_neighbourhood_tract_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     return neighbourhood_tract_crosswalk(silver_of(spark, root))
 
 
-def run_listing_density_by_tract(spark, root):
+def run_listing_density_by_tract(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return listing_density_by_tract(silver_of(spark, root), i.shapes, i.manifest)
 
 
-def run_tract_coverage_report(spark, root):
+def run_tract_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return tract_coverage_report(current_rows(i.snapshots, i.manifest), i.shapes, i.manifest)
 
 
-def run_revenue_quartiles(spark, root):
+def run_revenue_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return revenue_quartiles(gold_of(spark, root)["fact_listing_summary"])
 
 
-def run_neighbourhood_key_variants(spark, root):
+def run_neighbourhood_key_variants(spark: SparkSession, root: str) -> DataFrame:
     return neighbourhood_key_variants(_current(spark, root))
 
 
-def run_duplicate_listing_rows(spark, root):
+def run_duplicate_listing_rows(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_listing_rows(_current(spark, root))
 
 
-def run_scan_manifest_snapshots(spark, root):
+def run_scan_manifest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return scan_manifest_snapshots(i.snapshots, i.manifest)
 
 
-def run_redelivery_resolution(spark, root):
+def run_redelivery_resolution(spark: SparkSession, root: str) -> DataFrame:
     return redelivery_resolution(Inputs(spark, root).snapshots)
 
 
-def run_approx_distinct_listings(spark, root):
+def run_approx_distinct_listings(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_listings(silver_of(spark, root))
 
 
-def run_approx_median_revenue(spark, root):
+def run_approx_median_revenue(spark: SparkSession, root: str) -> DataFrame:
     return approx_median_revenue(gold_of(spark, root)["fact_listing_summary"])
 
 
-def run_approx_heavy_hosts(spark, root):
+def run_approx_heavy_hosts(spark: SparkSession, root: str) -> DataFrame:
     return approx_heavy_hosts(_current(spark, root))
 
 
-def run_preview_facts(spark, root):
+def run_preview_facts(spark: SparkSession, root: str) -> DataFrame:
     return preview(gold_of(spark, root)["fact_neighborhood_month"], ["city", NB, "year", "month"])
 
 

@@ -98,7 +98,9 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> Go
     narrow; nothing is cached.
     """
     paths = gold_paths(gold_root)
-    sink_full_overwrite(fact_neighborhood_month(silver), paths["fact_neighborhood_month"], FACT_PARTITIONS)
+    # The neighbourhood fact is small per (city, year): one task writes each folder.
+    nfact = fact_neighborhood_month(silver).repartition(*FACT_PARTITIONS)
+    sink_full_overwrite(nfact, paths["fact_neighborhood_month"], FACT_PARTITIONS)
     sink_full_overwrite(fact_host_summary(silver), paths["fact_host_summary"])
     sink_full_overwrite(fact_listing_summary(silver), paths["fact_listing_summary"], FACT_PARTITIONS)
     return read_gold(spark, gold_root)

@@ -119,55 +119,55 @@ def _lfact(spark: SparkSession, root: str) -> DataFrame:
     return gold_of(spark, root)["fact_listing_summary"]
 
 
-def run_dq_listing_null_pct(spark, root):
+def run_dq_listing_null_pct(spark: SparkSession, root: str) -> DataFrame:
     return dq_listing_null_pct(_lfact(spark, root))
 
 
-def run_dq_listing_rows_by_month(spark, root):
+def run_dq_listing_rows_by_month(spark: SparkSession, root: str) -> DataFrame:
     return dq_listing_rows_by_month(_lfact(spark, root))
 
 
-def run_dq_listing_key_uniqueness(spark, root):
+def run_dq_listing_key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
     return dq_listing_key_uniqueness(_lfact(spark, root))
 
 
-def run_dq_neighborhood_null_rate(spark, root):
+def run_dq_neighborhood_null_rate(spark: SparkSession, root: str) -> DataFrame:
     return dq_neighborhood_null_rate(_nfact(spark, root))
 
 
-def run_dq_neighborhood_duplicates(spark, root):
+def run_dq_neighborhood_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return dq_neighborhood_duplicates(_nfact(spark, root))
 
 
-def run_dq_neighborhood_rows_by_city(spark, root):
+def run_dq_neighborhood_rows_by_city(spark: SparkSession, root: str) -> DataFrame:
     return dq_neighborhood_rows_by_city(_nfact(spark, root))
 
 
-def run_dq_occupancy_range(spark, root):
+def run_dq_occupancy_range(spark: SparkSession, root: str) -> DataFrame:
     return dq_occupancy_range(_nfact(spark, root))
 
 
-def run_dq_host_null_rate(spark, root):
+def run_dq_host_null_rate(spark: SparkSession, root: str) -> DataFrame:
     return dq_host_null_rate(_hfact(spark, root))
 
 
-def run_dq_host_duplicates(spark, root):
+def run_dq_host_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return dq_host_duplicates(_hfact(spark, root))
 
 
-def run_dq_host_count_ranges(spark, root):
+def run_dq_host_count_ranges(spark: SparkSession, root: str) -> DataFrame:
     return dq_host_count_ranges(_hfact(spark, root))
 
 
-def run_dq_host_avg_range(spark, root):
+def run_dq_host_avg_range(spark: SparkSession, root: str) -> DataFrame:
     return dq_host_avg_range(_hfact(spark, root))
 
 
-def run_dq_host_neighborhoods_by_city(spark, root):
+def run_dq_host_neighborhoods_by_city(spark: SparkSession, root: str) -> DataFrame:
     return dq_host_neighborhoods_by_city(_hfact(spark, root))
 
 
-def run_dq_host_ratio_check(spark, root):
+def run_dq_host_ratio_check(spark: SparkSession, root: str) -> DataFrame:
     return dq_host_ratio_check(_hfact(spark, root))
 
 

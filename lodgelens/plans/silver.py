@@ -78,33 +78,41 @@ def with_layers(points: DataFrame, manifest: DataFrame) -> DataFrame:
     return points.join(layers, ["city", "snapshot_date"], "inner")
 
 
+def manifest_tract_cells(shapes: DataFrame, manifest: DataFrame,
+                         cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """Grid cells of every boundary layer the manifest names (see ``tract_cells``)."""
+    return tract_cells(layer_polygons(shapes, listed_snapshots(manifest)), cell_size)
+
+
 def assign_tracts(points: DataFrame, shapes: DataFrame, manifest: DataFrame,
-                  cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+                  cell_size: float = DEFAULT_CELL_SIZE, cells: DataFrame | None = None) -> DataFrame:
     """Left point-in-polygon join of valid rows against their city's layer.
 
     ``points`` must carry ``city``, ``snapshot_date``, ``longitude`` and
     ``latitude`` (and may already carry ``tract_layer``/``tract_vintage``).
-    Adds ``tract_geoid``; keeps every input row.
+    Adds ``tract_geoid``; keeps every input row.  ``cells`` may be given when
+    the caller reuses one cell table for many joins (built with the same
+    ``cell_size``).
     """
     located = points if "tract_layer" in points.columns else with_layers(points, manifest)
-    polygons = layer_polygons(shapes, listed_snapshots(manifest))
-    cells = tract_cells(polygons, cell_size)
+    if cells is None:
+        cells = manifest_tract_cells(shapes, manifest, cell_size)
     joined = point_in_polygon_join(located, cells, cell_size=cell_size)
     return joined.drop("tract_layer", "tract_vintage")
 
 
 def listings_enriched(snapshots: DataFrame, manifest: DataFrame, shapes: DataFrame,
                       income: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
-                      extra_columns: tuple[str, ...] = ()) -> DataFrame:
+                      extra_columns: tuple[str, ...] = (), cells: DataFrame | None = None) -> DataFrame:
     """The silver table: current, valid, tract-placed listing rows with income.
 
     ``extra_columns`` (such as ``shard``) are carried through after the
-    silver columns.
+    silver columns; ``cells`` is an optional prebuilt cell table.
     """
     rows = current_rows(snapshots, manifest, with_layer=True)
     valid = valid_listing_rows(rows).withColumn(
         "neighbourhood_key", neighbourhood_key("neighbourhood_cleansed", "neighbourhood"))
-    placed = assign_tracts(valid, shapes, manifest, cell_size)
+    placed = assign_tracts(valid, shapes, manifest, cell_size, cells)
     tract_income = broadcast_if_small(parse_tract_income(income))
     enriched = placed.join(tract_income, ["city", "tract_geoid"], "left")
     return enriched.select(*SILVER_COLUMNS, *extra_columns)

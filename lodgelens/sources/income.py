@@ -12,6 +12,11 @@ from lodgelens.sources.tables import Inputs
 INCOME_ESTIMATE_COLUMN = "B19013_001E"
 
 
+def scan_income_csv(spark: SparkSession, path: str, city: str) -> DataFrame:
+    """Read one city's income export CSV (header row, default quoting), all text."""
+    return spark.read.option("header", True).csv(path).withColumn("city", F.lit(city))
+
+
 def parse_tract_income(income: DataFrame) -> DataFrame:
     """Tract rows of the export as ``city, tract_geoid, median_income``.
 

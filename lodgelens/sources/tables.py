@@ -13,6 +13,7 @@ Inputs live as Parquet tables under one root folder:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,3 +97,9 @@ def current_rows(snapshots: DataFrame, manifest: DataFrame, with_layer: bool = F
     if with_layer:
         return snapshots.join(current, keys, "inner")
     return snapshots.join(current.select(*keys), keys, "left_semi")
+
+
+def union_by_name(dfs: list[DataFrame]) -> DataFrame:
+    """N-way union that keeps duplicates, aligns columns by name and fills a
+    column missing from some inputs with NULL (for files whose headers drift)."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)

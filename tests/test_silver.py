@@ -165,3 +165,95 @@ def test_join_plan_has_no_nested_loop(spark, sf001):
     plan = silver.run_tract_assignment(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_union_by_name_aligns_drifting_headers(spark):
+    from lodgelens.sources.tables import union_by_name
+    a = spark.createDataFrame([("1", "n", "v")], "id string, name string, v string")
+    b = spark.createDataFrame([("2", "w", "e")], "id string, v string, extra string")
+    got = sorted(union_by_name([a, b]).collect(), key=repr)
+    assert [tuple(r) for r in got] == [("1", "n", "v", None), ("2", None, "w", "e")]
+
+
+def test_make_point(spark):
+    from lodgelens.functions.parsing import make_point
+    p = spark.range(1).select(make_point(F.lit(-122.5), F.lit(45.5)).alias("p")).first().p
+    assert (p.x, p.y) == (-122.5, 45.5)
+
+
+@pytest.mark.parametrize("cell_size", [1.0 / 8, 1.0 / 256])
+def test_assignment_does_not_depend_on_cell_size(spark, sf0001, cell_size):
+    from lodgelens.sources.tables import Inputs
+    i = Inputs(spark, sf0001)
+    base = silver.tract_assignment(i.snapshots, i.manifest, i.shapes)
+    other = silver.tract_assignment(i.snapshots, i.manifest, i.shapes, cell_size=cell_size)
+    assert sorted(base.collect(), key=repr) == sorted(other.collect(), key=repr)
+
+
+def test_silver_plan_runs_no_python(spark, sf001):
+    plan = silver.run_listings_enriched(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan
+
+
+def _exact_inside(rings, px, py):
+    from fractions import Fraction
+    px, py = Fraction(px), Fraction(py)
+    odd = False
+    for ring in rings:
+        for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+            x1, y1, x2, y2 = map(Fraction, (x1, y1, x2, y2))
+            if (x1, y1) == (x2, y2):
+                continue
+            cross = (x2 - x1) * (py - y1) - (px - x1) * (y2 - y1)
+            if cross == 0 and min(x1, x2) <= px <= max(x1, x2) and min(y1, y2) <= py <= max(y1, y2):
+                return False
+            if (y1 > py) != (y2 > py) and (cross > 0) == (y2 > y1):
+                odd = not odd
+    return odd
+
+
+def test_containment_property_against_exact_arithmetic(spark):
+    import math as m
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    star = st.tuples(st.integers(-40, 40), st.integers(-40, 40), st.integers(5, 12),
+                     st.lists(st.integers(8, 48), min_size=12, max_size=12), st.booleans())
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(star, min_size=3, max_size=6), st.integers(0, 10_000))
+    def check(stars, seed):
+        import random
+        rnd = random.Random(seed)
+        polys, pts = [], []
+        for k, (cx, cy, n, radii, hole) in enumerate(stars):
+            # Vertices on a 1/8 grid so that every coordinate is exact in binary.
+            ring = [(cx + round(radii[i] * m.cos(2 * m.pi * i / n)) / 8,
+                     cy + round(radii[i] * m.sin(2 * m.pi * i / n)) / 8) for i in range(n)]
+            ring.append(ring[0])
+            rings = [ring]
+            if hole:
+                rings.append([(cx - 0.25, cy - 0.25), (cx + 0.25, cy - 0.25), (cx + 0.25, cy + 0.25),
+                              (cx - 0.25, cy + 0.25), (cx - 0.25, cy - 0.25)])
+            polys.append(("L", f"T{k}", rings))
+            for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+                pts += [(x1, y1), ((x1 + x2) / 2, (y1 + y2) / 2)]
+            pts += [(cx + rnd.uniform(-7, 7), cy + rnd.uniform(-7, 7)) for _ in range(30)]
+        points = [(i, "L", float(x), float(y)) for i, (x, y) in enumerate(pts)]
+        got = defaultdict_set(_join(spark, _polygons(spark, polys), points, 1.0 / 4))
+        for i, _, x, y in points:
+            want = {g for _, g, rings in polys if _exact_inside(rings, x, y)}
+            assert got[i] == want, (x, y, got[i], want)
+
+    check()
+
+
+def defaultdict_set(pairs):
+    from collections import defaultdict
+    out = defaultdict(set)
+    for i, g in pairs:
+        members = out[i]
+        if g is not None:
+            members.add(g)
+    return out

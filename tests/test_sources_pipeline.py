@@ -111,3 +111,25 @@ def test_tagged_union_keeps_duplicates(spark):
     b = spark.createDataFrame([("y", 2)], "k string, v int")
     got = pipeline.union_tagged({"A": a, "B": b}).collect()
     assert sorted(tuple(r) for r in got) == [("A", "x", 1), ("A", "x", 1), ("B", "y", 2)]
+
+
+def test_native_csv_reads_and_aligns_by_name(spark, tmp_path):
+    from lodgelens.sources.income import parse_tract_income, scan_income_csv
+    from lodgelens.sources.tables import union_by_name
+    # Made-up landed files for the test.
+    a = tmp_path / "city=alpha" / "snapshot_date=2025-03-02"
+    b = tmp_path / "city=beta" / "snapshot_date=2025-06-15"
+    a.mkdir(parents=True)
+    b.mkdir(parents=True)
+    (a / "listings.csv").write_text('id,name,latitude\n1,"Two\nlines, ""quoted""",45.5\n')
+    (b / "listings.csv").write_text('id,latitude,extra\n2,46.5,x\n')
+    rows = union_by_name([csv_files.read_listing_csv(spark, [str(a / "listings.csv")]),
+                          csv_files.read_listing_csv(spark, [str(b / "listings.csv")])]).collect()
+    got = {r.id: r for r in rows}
+    assert got["1"].name == 'Two\nlines, "quoted"' and got["1"].extra is None
+    assert (got["2"].city, got["2"].snapshot_date, got["2"].name) == ("beta", dt.date(2025, 6, 15), None)
+    income = tmp_path / "income.csv"
+    income.write_text('GEO_ID,NAME,B19013_001E\n"Geography","Name","Estimate"\n'
+                      '1400000US58017010000,"Tract 100, Northport",250000+\n')
+    parsed = parse_tract_income(scan_income_csv(spark, str(income), "northport")).collect()
+    assert [(r.city, r.tract_geoid, r.median_income) for r in parsed] == [("northport", "58017010000", 250000.0)]
