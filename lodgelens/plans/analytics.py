@@ -15,6 +15,7 @@ from lodgelens.functions.bands import safe_ratio
 from lodgelens.functions.parsing import parse_price
 from lodgelens.operators.graph import component_sizes, connected_components
 from lodgelens.operators.joins import broadcast_if_small
+from lodgelens.operators.quantiles import exact_percentiles
 from lodgelens.operators.spatial import DEFAULT_CELL_SIZE
 from lodgelens.plans.gold import (LISTING_FACT_DEF, NB, NEIGHBORHOOD_FACT_DEF, preview, with_date_parts,
                                   with_facts)
@@ -240,7 +241,7 @@ def tract_land_area(shapes: DataFrame, manifest: DataFrame) -> DataFrame:
     """Largest ALAND of each GEOID in each city's manifest layer(s)."""
     layers = manifest.select("city", F.col("tract_layer").alias("layer"),
                              F.col("tract_vintage").alias("vintage")).distinct()
-    return (shapes.join(F.broadcast(layers), ["layer", "vintage"])
+    return (shapes.join(broadcast_if_small(layers), ["layer", "vintage"])
             .groupBy("city", F.col("GEOID").alias("tract_geoid")).agg(F.max("ALAND").alias("aland")))
 
 
@@ -285,12 +286,8 @@ def tract_coverage_report(rows: DataFrame, shapes: DataFrame, manifest: DataFram
 
 def revenue_quartiles(lfact: DataFrame) -> DataFrame:
     """Exact revenue quartiles (linear interpolation) per city, room type and month."""
-    q = F.percentile(F.col("estimated_revenue_l365d"), [0.25, 0.5, 0.75])
-    return (lfact.filter(F.col("estimated_revenue_l365d").isNotNull())
-            .groupBy("city", "room_type", "year", "month")
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-            .select("city", "room_type", "year", "month", "n",
-                    F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")))
+    return exact_percentiles(lfact, ["city", "room_type", "year", "month"], "estimated_revenue_l365d",
+                             [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
 
 
 # Licence status classes, in report order: a licence number, an exemption,
@@ -323,12 +320,14 @@ def license_status_by_city(silver: DataFrame) -> DataFrame:
 def nightly_price_by_neighbourhood(silver: DataFrame) -> DataFrame:
     """Listing rows with a parseable nightly price, and its exact median and mean,
     per city, neighbourhood, room type and month."""
+    keys = ["city", NB, "room_type", "year", "month"]
     priced = with_date_parts(silver).withColumn("nightly_price", parse_price("price")) \
         .filter(F.col("nightly_price").isNotNull() & ~F.isnan("nightly_price"))
-    return priced.groupBy("city", NB, "room_type", "year", "month").agg(
-        F.count(F.lit(1)).alias("priced_rows"),
-        F.median("nightly_price").alias("median_price"),
-        F.avg("nightly_price").alias("avg_price"))
+    means = priced.groupBy(*keys).agg(F.avg("nightly_price").alias("avg_price"))
+    medians = exact_percentiles(priced, keys, "nightly_price", [0.5], ["median_price"])
+    same = [means[k].eqNullSafe(medians[k]) for k in keys]
+    return means.join(medians, same).select(
+        *[means[k] for k in keys], F.col("n").alias("priced_rows"), "median_price", "avg_price")
 
 
 # ----------------------------------------------------------------------------

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens.operators.joins import broadcast_if_small
 from lodgelens.operators.spatial import DEFAULT_CELL_SIZE
 from lodgelens.plans.gold import (HOST_FACT_COLUMNS, LISTING_FACT_COLUMNS, LISTING_FACT_DEF, NB,
                                   NEIGHBORHOOD_FACT_COLUMNS, NEIGHBORHOOD_FACT_DEF, fact_host_summary,
@@ -61,7 +62,7 @@ def bronze_to_silver(spark: SparkSession, inputs: Inputs, silver_path: str,
         sink_dynamic_overwrite(bad, quarantine_path, SILVER_PARTITIONS)
     listed = inputs.manifest.select(*SILVER_PARTITIONS).distinct()
     written = read_layer(spark, silver_path, SILVER_SCHEMA, SILVER_COLUMNS)
-    return written.join(F.broadcast(listed), list(SILVER_PARTITIONS), "left_semi").select(*SILVER_COLUMNS)
+    return written.join(broadcast_if_small(listed), list(SILVER_PARTITIONS), "left_semi").select(*SILVER_COLUMNS)
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:

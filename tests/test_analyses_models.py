@@ -139,3 +139,27 @@ def test_anomaly_scores_match_brute_force(spark, sf001):
             assert r.is_anomaly == (abs(r.score) > 3.5)
         else:
             assert r.score is None and not r.is_anomaly
+
+
+def test_exact_percentiles_with_a_hot_group(spark):
+    import random
+
+    import numpy as np
+
+    from lodgelens.operators.quantiles import exact_percentiles
+    rnd = random.Random(3)
+    rows = [("hot", float(rnd.randint(0, 5000))) for _ in range(20000)]
+    rows += [("small", v) for v in (1.0, 2.0, 2.0, 10.0)] + [(None, 7.0), (None, 9.0), ("one", 4.0)]
+    rows += [("small", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"],
+                                             num_ranges=8).collect()}
+    groups = defaultdict(list)
+    for g, v in rows:
+        if v is not None:
+            groups[g].append(v)
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        want = np.percentile(vals, [25, 50, 75], method="linear")
+        assert got[g].n == len(vals)
+        assert [got[g].p25, got[g].p50, got[g].p75] == pytest.approx(list(want))
