@@ -23,7 +23,7 @@ from lodgelens.plans.silver import SILVER_COLUMNS, listings_enriched, quarantine
 from lodgelens.plans.silver_source import (LISTING_FACT_SCHEMA, NEIGHBORHOOD_FACT_SCHEMA, SILVER_SCHEMA,
                                            gold_of)
 from lodgelens.session import run_folder
-from lodgelens.sinks.writers import (materialize_table, publish_table, read_layer,
+from lodgelens.sinks.writers import (materialize_table, publish_table, read_layer, run_concurrently,
                                      sink_dynamic_overwrite, sink_full_overwrite)
 from lodgelens.sources.tables import Inputs, current_rows
 
@@ -56,10 +56,11 @@ def bronze_to_silver(spark: SparkSession, inputs: Inputs, silver_path: str,
     """
     silver = listings_enriched(inputs.snapshots, inputs.manifest, inputs.shapes, inputs.income,
                                cell_size)
-    sink_dynamic_overwrite(silver, silver_path, SILVER_PARTITIONS)
+    writes = [lambda: sink_dynamic_overwrite(silver, silver_path, SILVER_PARTITIONS)]
     if quarantine_path:
         bad = quarantine_bad_coordinates(current_rows(inputs.snapshots, inputs.manifest))
-        sink_dynamic_overwrite(bad, quarantine_path, SILVER_PARTITIONS)
+        writes.append(lambda: sink_dynamic_overwrite(bad, quarantine_path, SILVER_PARTITIONS))
+    run_concurrently(writes)
     listed = inputs.manifest.select(*SILVER_PARTITIONS).distinct()
     written = read_layer(spark, silver_path, SILVER_SCHEMA, SILVER_COLUMNS)
     return written.join(broadcast_if_small(listed), list(SILVER_PARTITIONS), "left_semi").select(*SILVER_COLUMNS)
@@ -101,9 +102,12 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> Go
     paths = gold_paths(gold_root)
     # The neighbourhood fact is small per (city, year): one task writes each folder.
     nfact = fact_neighborhood_month(silver).repartition(*FACT_PARTITIONS)
-    sink_full_overwrite(nfact, paths["fact_neighborhood_month"], FACT_PARTITIONS)
-    sink_full_overwrite(fact_host_summary(silver), paths["fact_host_summary"])
-    sink_full_overwrite(fact_listing_summary(silver), paths["fact_listing_summary"], FACT_PARTITIONS)
+    run_concurrently([
+        lambda: sink_full_overwrite(nfact, paths["fact_neighborhood_month"], FACT_PARTITIONS),
+        lambda: sink_full_overwrite(fact_host_summary(silver), paths["fact_host_summary"]),
+        lambda: sink_full_overwrite(fact_listing_summary(silver), paths["fact_listing_summary"],
+                                    FACT_PARTITIONS),
+    ])
     return read_gold(spark, gold_root)
 
 
@@ -138,13 +142,14 @@ def publish_gold(spark: SparkSession, gold: GoldTables, target_root: str) -> Dat
     ``success`` is true when the published table reads back with the row
     count of the gold table it came from.
     """
-    report = []
-    for name, df in gold.by_name().items():
+    def publish(name: str, df: DataFrame) -> tuple[str, int, bool]:
         published = PUBLISHED_NAMES[name]
         expected = df.count()
         publish_table(df, published, f"{target_root.rstrip('/')}/{published}")
         loaded = spark.table(published).count()
-        report.append((published, loaded, loaded == expected))
+        return published, loaded, loaded == expected
+
+    report = run_concurrently([lambda n=n, d=d: publish(n, d) for n, d in gold.by_name().items()])
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -153,7 +158,8 @@ def register_marts(spark: SparkSession, gold: GoldTables) -> DataFrame:
     marts = all_marts(gold.neighborhood_month, gold.listing_summary, gold.host_summary)
     for name, df in marts.items():
         df.createOrReplaceTempView(name)
-    counts = [(name, spark.sql(f"SELECT count(*) AS n FROM {name}").first().n) for name in MART_NAMES]
+    counts = run_concurrently(
+        [lambda n=n: (n, spark.sql(f"SELECT count(*) AS n FROM {n}").first().n) for n in MART_NAMES])
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
@@ -161,10 +167,13 @@ def materialize_marts(spark: SparkSession, gold: GoldTables, location: str,
                       namespace: str = "mart") -> DataFrame:
     """Store the six marts as ``<namespace>.<name>`` tables; report their rows."""
     marts = all_marts(gold.neighborhood_month, gold.listing_summary, gold.host_summary)
-    counts = []
-    for name in MART_NAMES:
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+
+    def store(name: str) -> tuple[str, int]:
         qualified = materialize_table(marts[name], namespace, name, location)
-        counts.append((name, spark.table(qualified).count()))
+        return name, spark.table(qualified).count()
+
+    counts = run_concurrently([lambda n=n: store(n) for n in MART_NAMES])
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 

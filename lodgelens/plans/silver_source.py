@@ -19,7 +19,7 @@ from lodgelens.plans.gold import (HOST_FACT_COLUMNS, LISTING_FACT_COLUMNS, NB,
                                   fact_neighborhood_month)
 from lodgelens.plans.silver import SILVER_COLUMNS, listings_enriched
 from lodgelens.session import fingerprint, path_exists, run_folder
-from lodgelens.sinks.writers import read_layer, sink_full_overwrite
+from lodgelens.sinks.writers import read_layer, run_concurrently, sink_full_overwrite
 from lodgelens.sources.tables import Inputs
 
 SILVER_INPUTS = ("listing_snapshots", "snapshot_manifest", "tract_shapes", "tract_income")
@@ -76,11 +76,13 @@ def gold_of(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     if base is None or not path_exists(spark, f"{base}/_built"):
         silver = silver_of(spark, root)
         base = run_folder(spark, "gold")
-        sink_full_overwrite(fact_neighborhood_month(silver), f"{base}/fact_neighborhood_month",
-                            FACT_PARTITIONS)
-        sink_full_overwrite(fact_host_summary(silver), f"{base}/fact_host_summary")
-        sink_full_overwrite(fact_listing_summary(silver), f"{base}/fact_listing_summary",
-                            FACT_PARTITIONS)
+        run_concurrently([
+            lambda: sink_full_overwrite(fact_neighborhood_month(silver).repartition(*FACT_PARTITIONS),
+                                        f"{base}/fact_neighborhood_month", FACT_PARTITIONS),
+            lambda: sink_full_overwrite(fact_host_summary(silver), f"{base}/fact_host_summary"),
+            lambda: sink_full_overwrite(fact_listing_summary(silver), f"{base}/fact_listing_summary",
+                                        FACT_PARTITIONS),
+        ])
         spark.createDataFrame([("done",)], "state string").write.mode("overwrite").parquet(f"{base}/_built")
         _stored[key] = base
     return {

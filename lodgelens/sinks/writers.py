@@ -7,7 +7,8 @@ previous table in place and a re-run on the same input writes the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -57,3 +58,17 @@ def materialize_table(df: DataFrame, namespace: str, name: str, location: str) -
     qualified = f"`{namespace}`.`{name}`"
     df.write.mode("overwrite").saveAsTable(qualified)
     return qualified
+
+
+def run_concurrently(actions: Sequence[Callable[[], object]], max_workers: int = 4) -> list:
+    """Run independent Spark actions (such as table writes) as concurrent jobs.
+
+    Spark schedules jobs submitted from several driver threads side by side,
+    so small writes share the cluster instead of queueing; results come back
+    in order and the first failure is raised.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
