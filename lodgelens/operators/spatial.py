@@ -130,6 +130,22 @@ def tract_cells(polygons: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
     ).filter(F.size("cell_edges") > 0)
 
 
+def prepare_cells(cells: DataFrame, cell_keys: tuple[str, ...] = ("layer",),
+                  id_col: str = "tract_geoid") -> DataFrame:
+    """The build side of :func:`point_in_polygon_join`: renamed cell rows,
+    hinted for broadcast when their rows and estimated bytes are proven small."""
+    renamed = cells.select(
+        *[F.col(k).alias(f"_pip_k{i}") for i, k in enumerate(cell_keys)],
+        F.col("cell_x").alias("_pip_cx"),
+        F.col("cell_y").alias("_pip_cy"),
+        F.col(id_col).alias("_pip_id"),
+        F.col("cell_edges").alias("_pip_edges"),
+    )
+    # Size of a cell row: keys and id plus four doubles per edge.
+    row_bytes = F.lit(96) + F.size("_pip_edges") * F.lit(40)
+    return broadcast_if_small(renamed, row_bytes=row_bytes)
+
+
 def point_in_polygon_join(points: DataFrame, cells: DataFrame, *,
                           x: str = "longitude", y: str = "latitude",
                           point_keys: tuple[str, ...] = ("tract_layer",),
@@ -139,7 +155,8 @@ def point_in_polygon_join(points: DataFrame, cells: DataFrame, *,
                           how: str = "left") -> DataFrame:
     """Give every point the polygon(s) that strictly contain it.
 
-    ``cells`` comes from :func:`tract_cells` with the same ``cell_size``.
+    ``cells`` comes from :func:`tract_cells` with the same ``cell_size``
+    (or from :func:`prepare_cells` when the caller prepared it already).
     With ``how="left"`` a point in no polygon keeps one row with NULL
     ``id_col``; a point in k overlapping polygons gets k rows.  The cell
     table is broadcast when its rows and estimated bytes are proven small;
@@ -147,16 +164,7 @@ def point_in_polygon_join(points: DataFrame, cells: DataFrame, *,
     splits dense cells.
     """
     s = float(cell_size)
-    renamed = cells.select(
-        *[F.col(k).alias(f"_pip_k{i}") for i, k in enumerate(cell_keys)],
-        F.col("cell_x").alias("_pip_cx"),
-        F.col("cell_y").alias("_pip_cy"),
-        F.col(id_col).alias("_pip_id"),
-        F.col("cell_edges").alias("_pip_edges"),
-    )
-    # Size of a cell row: keys and id plus four doubles per edge.
-    row_bytes = F.lit(96) + F.size("_pip_edges") * F.lit(40)
-    right = broadcast_if_small(renamed, row_bytes=row_bytes)
+    right = cells if "_pip_edges" in cells.columns else prepare_cells(cells, cell_keys, id_col)
     left = points.withColumn("_pt_cx", F.floor(F.col(x) / F.lit(s))).withColumn(
         "_pt_cy", F.floor(F.col(y) / F.lit(s)))
     cond = (F.col("_pt_cx") == F.col("_pip_cx")) & (F.col("_pt_cy") == F.col("_pip_cy"))

@@ -15,10 +15,12 @@ from lodgelens.functions.parsing import (METRIC_COLUMNS, neighbourhood_key, pars
                                          valid_latitude, valid_longitude)
 from lodgelens.operators.joins import broadcast_if_small
 from lodgelens.operators.spatial import (DEFAULT_CELL_SIZE, bounding_boxes, point_in_polygon_join,
-                                         polygon_meets_box_expr, ring_edges_expr, tract_cells)
+                                         polygon_meets_box_expr, prepare_cells, ring_edges_expr,
+                                         tract_cells)
 from lodgelens.sources.income import parse_tract_income
 from lodgelens.sources.shapes import layer_polygons
-from lodgelens.sources.tables import Inputs, current_rows, listed_snapshots
+from lodgelens.sinks.writers import run_concurrently
+from lodgelens.sources.tables import Inputs, current_deliveries, current_rows, listed_snapshots
 
 # Columns of the silver table, in order.
 SILVER_COLUMNS = (
@@ -109,11 +111,16 @@ def listings_enriched(snapshots: DataFrame, manifest: DataFrame, shapes: DataFra
     ``extra_columns`` (such as ``shard``) are carried through after the
     silver columns; ``cells`` is an optional prebuilt cell table.
     """
-    rows = current_rows(snapshots, manifest, with_layer=True)
+    # The three small sides are independent: size-check them as concurrent jobs.
+    current, prepared, tract_income = run_concurrently([
+        lambda: broadcast_if_small(current_deliveries(snapshots, manifest)),
+        lambda: prepare_cells(cells if cells is not None else manifest_tract_cells(shapes, manifest, cell_size)),
+        lambda: broadcast_if_small(parse_tract_income(income)),
+    ])
+    rows = current_rows(snapshots, manifest, with_layer=True, current=current)
     valid = valid_listing_rows(rows).withColumn(
         "neighbourhood_key", neighbourhood_key("neighbourhood_cleansed", "neighbourhood"))
-    placed = assign_tracts(valid, shapes, manifest, cell_size, cells)
-    tract_income = broadcast_if_small(parse_tract_income(income))
+    placed = assign_tracts(valid, shapes, manifest, cell_size, prepared)
     enriched = placed.join(tract_income, ["city", "tract_geoid"], "left")
     return enriched.select(*SILVER_COLUMNS, *extra_columns)
 
@@ -121,10 +128,14 @@ def listings_enriched(snapshots: DataFrame, manifest: DataFrame, shapes: DataFra
 def tract_assignment(snapshots: DataFrame, manifest: DataFrame, shapes: DataFrame,
                      cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Every valid current row with the tract that strictly contains it."""
-    rows = current_rows(snapshots, manifest, with_layer=True).select(
+    current, prepared = run_concurrently([
+        lambda: broadcast_if_small(current_deliveries(snapshots, manifest)),
+        lambda: prepare_cells(manifest_tract_cells(shapes, manifest, cell_size)),
+    ])
+    rows = current_rows(snapshots, manifest, with_layer=True, current=current).select(
         "city", "snapshot_date", "id", "latitude", "longitude", "tract_layer", "tract_vintage")
     valid = valid_listing_rows(rows)
-    placed = assign_tracts(valid, shapes, manifest, cell_size)
+    placed = assign_tracts(valid, shapes, manifest, cell_size, prepared)
     return placed.select("city", "snapshot_date", "listing_id", "longitude", "latitude", "tract_geoid")
 
 

@@ -84,15 +84,19 @@ def current_deliveries(snapshots: DataFrame, manifest: DataFrame) -> DataFrame:
     return latest_deliveries(snapshots).join(listed, list(SNAPSHOT_KEY), "inner")
 
 
-def current_rows(snapshots: DataFrame, manifest: DataFrame, with_layer: bool = False) -> DataFrame:
+def current_rows(snapshots: DataFrame, manifest: DataFrame, with_layer: bool = False,
+                 current: DataFrame | None = None) -> DataFrame:
     """Rows of manifest-listed snapshots from the latest delivery of their file.
 
     Repeated records stay.  The manifest filter and the latest-delivery
     filter are one join against the small, size-checked table of current
     file deliveries, so the wide listing rows are never shuffled.  With
     ``with_layer`` the rows also get ``tract_layer`` and ``tract_vintage``.
+    ``current`` may be a size-checked :func:`current_deliveries` prepared by
+    the caller.
     """
-    current = broadcast_if_small(current_deliveries(snapshots, manifest))
+    if current is None:
+        current = broadcast_if_small(current_deliveries(snapshots, manifest))
     keys = [*FILE_KEY, "delivered_at"]
     if with_layer:
         return snapshots.join(current, keys, "inner")
