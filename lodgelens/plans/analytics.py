@@ -8,6 +8,7 @@ records; hot keys are handled by partial aggregation before the shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -432,15 +433,17 @@ def approx_median_revenue(lfact: DataFrame, accuracy: int = 10_000) -> DataFrame
 def approx_heavy_hosts(rows: DataFrame, support: float = 0.01) -> DataFrame:
     """Hosts holding at least ``support`` of all current rows.
 
-    Row counts per host come from one partially aggregated pass, so a host
-    with a large share of rows costs one counter per task; the total is a
-    scalar.  Counts are exact, which meets the approximate guarantee
-    (never below the true count, never more than 0.005 N above it).
+    The rows are read once: counts per host (the NULL host included) come
+    from one partially aggregated pass, so a host with a large share of rows
+    costs one counter per task, and the total is summed from those counts.
+    Counts are exact, which meets the approximate guarantee (never below the
+    true count, never more than 0.005 N above it).
     """
-    total = rows.count()
-    per_host = (rows.filter(F.col("host_id").isNotNull())
-                .groupBy("host_id").agg(F.count(F.lit(1)).alias("approx_rows")))
-    return per_host.filter(F.col("approx_rows") >= F.lit(support * total))
+    per_host = rows.groupBy("host_id").agg(F.count(F.lit(1)).alias("approx_rows")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    total = per_host.agg(F.sum("approx_rows")).first()[0] or 0
+    return per_host.filter(F.col("host_id").isNotNull()
+                           & (F.col("approx_rows") >= F.lit(support * total)))
 
 
 # ----------------------------------------------------------------------------

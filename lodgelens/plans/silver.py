@@ -320,3 +320,43 @@ WHERE lat IS NULL OR lon IS NULL OR isnan(lat) OR NOT lat BETWEEN -90 AND 90
 CITY_BOUNDING_BOXES_SQL = "WITH " + VALID_ROWS_CTE + """
 SELECT city, min(longitude) AS minx, min(latitude) AS miny, max(longitude) AS maxx, max(latitude) AS maxy
 FROM valid GROUP BY city"""
+
+# A record meets a city's closed box when one of its vertices lies in the box,
+# one of its edges intersects a side of the box (closed segments), or a corner
+# of the box lies inside it (even-odd).
+PRUNE_TRACTS_TO_CITY_SQL = "WITH " + VALID_ROWS_CTE + """,
+boxes AS (SELECT city, min(longitude) AS minx, min(latitude) AS miny, max(longitude) AS maxx,
+                 max(latitude) AS maxy FROM valid GROUP BY city),
+city_layers AS (SELECT DISTINCT city, tract_layer, tract_vintage FROM snapshot_manifest),
+recs AS (SELECT DISTINCT layer, vintage, record_no, GEOID, rings FROM tract_shapes WHERE rings IS NOT NULL),
+cand AS (SELECT b.*, r.layer, r.record_no, r.GEOID, r.rings FROM boxes b JOIN city_layers c ON b.city = c.city
+         JOIN recs r ON r.layer = c.tract_layer AND r.vintage = c.tract_vintage),
+vert_hit AS (SELECT DISTINCT city, layer, record_no FROM (
+  SELECT city, layer, record_no, minx, miny, maxx, maxy, unnest(flatten(rings)) AS p FROM cand)
+  WHERE p.x BETWEEN minx AND maxx AND p.y BETWEEN miny AND maxy),
+ring_rows AS (SELECT city, layer, record_no, minx, miny, maxx, maxy, unnest(rings) AS ring FROM cand),
+edge_idx AS (SELECT *, unnest(range(1, len(ring) + 1)) AS i FROM ring_rows WHERE len(ring) > 0),
+edges AS (SELECT city, layer, record_no, minx, miny, maxx, maxy,
+                 ring[i].x AS x1, ring[i].y AS y1, ring[i % len(ring) + 1].x AS x2, ring[i % len(ring) + 1].y AS y2
+          FROM edge_idx),
+sides AS (
+  SELECT city, minx AS sx1, miny AS sy1, maxx AS sx2, miny AS sy2 FROM boxes UNION ALL
+  SELECT city, maxx, miny, maxx, maxy FROM boxes UNION ALL
+  SELECT city, maxx, maxy, minx, maxy FROM boxes UNION ALL
+  SELECT city, minx, maxy, minx, miny FROM boxes),
+edge_hit AS (SELECT DISTINCT e.city, e.layer, e.record_no FROM edges e JOIN sides s ON e.city = s.city
+  WHERE sign((e.x2 - e.x1) * (s.sy1 - e.y1) - (s.sx1 - e.x1) * (e.y2 - e.y1))
+      * sign((e.x2 - e.x1) * (s.sy2 - e.y1) - (s.sx2 - e.x1) * (e.y2 - e.y1)) <= 0
+    AND sign((s.sx2 - s.sx1) * (e.y1 - s.sy1) - (e.x1 - s.sx1) * (s.sy2 - s.sy1))
+      * sign((s.sx2 - s.sx1) * (e.y2 - s.sy1) - (e.x2 - s.sx1) * (s.sy2 - s.sy1)) <= 0
+    AND greatest(e.x1, e.x2) >= least(s.sx1, s.sx2) AND least(e.x1, e.x2) <= greatest(s.sx1, s.sx2)
+    AND greatest(e.y1, e.y2) >= least(s.sy1, s.sy2) AND least(e.y1, e.y2) <= greatest(s.sy1, s.sy2)),
+corner_in AS (SELECT city, layer, record_no FROM edges
+  WHERE NOT (x1 = x2 AND y1 = y2)
+  GROUP BY city, layer, record_no
+  HAVING sum(CASE WHEN ((y1 > miny) <> (y2 > miny))
+                   AND ((((x2 - x1) * (miny - y1) - (minx - x1) * (y2 - y1)) > 0) = (y2 > y1))
+                  THEN 1 ELSE 0 END) % 2 = 1),
+hits AS (SELECT * FROM vert_hit UNION SELECT * FROM edge_hit UNION SELECT * FROM corner_in)
+SELECT c.city, c.layer, c.record_no, c.GEOID AS tract_geoid FROM cand c
+JOIN hits h ON c.city = h.city AND c.layer = h.layer AND c.record_no = h.record_no"""

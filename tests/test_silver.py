@@ -15,6 +15,7 @@ CASES = [
     (silver.run_tract_assignment, silver.TRACT_ASSIGNMENT_SQL),
     (silver.run_listings_enriched, silver.LISTINGS_ENRICHED_SQL),
     (silver.run_city_bounding_boxes, silver.CITY_BOUNDING_BOXES_SQL),
+    (silver.run_prune_tracts_to_city, silver.PRUNE_TRACTS_TO_CITY_SQL),
     (income.run_parse_tract_income, income.PARSE_TRACT_INCOME_SQL),
     (shapes.run_decode_tract_shapes, shapes.DECODE_TRACT_SHAPES_SQL),
     (shapes.run_tract_shape_validation, shapes.TRACT_SHAPE_VALIDATION_SQL),
