@@ -23,6 +23,7 @@ from lodgelens.plans.gold import (LISTING_FACT_DEF, NB, NEIGHBORHOOD_FACT_DEF, p
 from lodgelens.plans.silver import (ASSIGNED_CTE, CURRENT_ROWS_CTE, assign_tracts,
                                     valid_listing_rows)
 from lodgelens.plans.silver_source import gold_of, silver_of
+from lodgelens.session import run_folder
 from lodgelens.sources.tables import FILE_KEY, Inputs, current_rows
 
 # Standard room types reported in their own column, with the column names.
@@ -460,7 +461,16 @@ def run_listing_churn(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_listing_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    return scd2_history(listing_states(silver_of(spark, root)))
+    """History as a refresh keeps it: the stored history of all earlier snapshots,
+    with each city's newest snapshot merged in."""
+    states = listing_states(silver_of(spark, root))
+    newest = broadcast_if_small(states.groupBy("city").agg(F.max("snapshot_date").alias("_newest")))
+    dated = states.join(newest, "city")
+    earlier = dated.filter(F.col("snapshot_date") < F.col("_newest")).drop("_newest")
+    latest = dated.filter(F.col("snapshot_date") == F.col("_newest")).drop("_newest")
+    path = run_folder(spark, "listing-history")
+    scd2_history(earlier).write.mode("overwrite").parquet(path)
+    return merge_history(spark.read.parquet(path), latest)
 
 
 def run_room_type_mix(spark: SparkSession, root: str) -> DataFrame:

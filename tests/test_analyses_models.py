@@ -163,3 +163,26 @@ def test_exact_percentiles_with_a_hot_group(spark):
         want = np.percentile(vals, [25, 50, 75], method="linear")
         assert got[g].n == len(vals)
         assert [got[g].p25, got[g].p50, got[g].p75] == pytest.approx(list(want))
+
+
+def test_history_merge_closes_superseded_rows(spark):
+    import datetime as dt
+
+    from lodgelens.plans.analytics import merge_history, scd2_history
+    d = [dt.date(2025, m, 1) for m in (3, 6, 9, 12)]
+    schema = "city string, listing_id string, snapshot_date date, host_id string, room_type string, " \
+             "neighbourhood_cleansed string"
+    first = spark.createDataFrame([("c", "1", d[0], "h1", "r", "n"), ("c", "1", d[1], "h1", "r", "n"),
+                                   ("c", "2", d[0], None, "r", "n")], schema)
+    later = spark.createDataFrame([("c", "1", d[2], "h2", "r", "n"), ("c", "1", d[3], "h1", "r", "n"),
+                                   ("c", "2", d[3], None, "r", "n")], schema)
+    merged = merge_history(scd2_history(first), later)
+    full = scd2_history(first.unionByName(later))
+    rows = sorted(merged.collect(), key=repr)
+    assert rows == sorted(full.collect(), key=repr)
+    one = [(r.host_id, r.valid_from, r.valid_to, r.is_current) for r in rows if r.listing_id == "1"]
+    assert sorted(one, key=repr) == sorted([("h1", d[0], d[2], False), ("h2", d[2], d[3], False),
+                                            ("h1", d[3], None, True)], key=repr)
+    assert [(r.valid_from, r.valid_to) for r in rows if r.listing_id == "2"] == [(d[0], None)]
+    again = merge_history(merged, later)
+    assert sorted(again.collect(), key=repr) == rows
