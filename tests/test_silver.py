@@ -258,3 +258,20 @@ def defaultdict_set(pairs):
         if g is not None:
             members.add(g)
     return out
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from lodgelens.operators.joins import broadcast_if_small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(5).withColumnRenamed("id", "k")
+        hinted = big.join(broadcast_if_small(small, max_rows=10), "k")
+        plain = big.join(broadcast_if_small(small, max_rows=2), "k")
+        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.k for r in hinted.collect()) == sorted(r.k for r in plain.collect()) == list(range(5))
+        wide = broadcast_if_small(small.withColumn("pad", F.lit("x" * 100)), row_bytes=F.lit(1000), max_bytes=100)
+        assert "BroadcastHashJoin" not in big.join(wide, "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
