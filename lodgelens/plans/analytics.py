@@ -188,6 +188,29 @@ def top_hosts_per_city(silver: DataFrame, k: int = 10) -> DataFrame:
                     safe_ratio(F.col("listings"), F.col("_city_listings")).alias("share")))
 
 
+def host_share_by_snapshot(silver: DataFrame, k: int = 10) -> DataFrame:
+    """Market consolidation over time: per city and snapshot, the share of distinct
+    listings held by the largest host and by the ``k`` largest hosts.
+
+    Host sizes are distinct listings per (city, snapshot, host); the top ``k``
+    per snapshot is a window top-k, limited before its shuffle.
+    """
+    sizes = (silver.filter(F.col("host_id").isNotNull())
+             .groupBy("city", "snapshot_date", "host_id")
+             .agg(F.count_distinct("listing_id").alias("listings")))
+    w = Window.partitionBy("city", "snapshot_date").orderBy(F.col("listings").desc(), F.col("host_id"))
+    top = (sizes.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
+           .groupBy("city", "snapshot_date")
+           .agg(F.max("listings").alias("largest_host_listings"), F.sum("listings").alias("_top")))
+    totals = silver.groupBy("city", "snapshot_date").agg(F.count_distinct("listing_id").alias("listings"))
+    return (totals.join(top, ["city", "snapshot_date"], "left")
+            .select("city", "snapshot_date", "listings",
+                    F.coalesce("largest_host_listings", F.lit(0)).alias("largest_host_listings"),
+                    safe_ratio(F.coalesce("largest_host_listings", F.lit(0)), F.col("listings"))
+                    .alias("largest_host_share"),
+                    safe_ratio(F.coalesce("_top", F.lit(0)), F.col("listings")).alias("top_hosts_share")))
+
+
 def host_listing_transfers(silver: DataFrame) -> DataFrame:
     """Listings whose (smallest non-NULL) host changed between consecutive own snapshots."""
     hosts = silver.groupBy("city", "listing_id", "snapshot_date").agg(F.min("host_id").alias("host"))
@@ -493,6 +516,10 @@ def run_top_hosts_per_city(spark: SparkSession, root: str) -> DataFrame:
     return top_hosts_per_city(silver_of(spark, root))
 
 
+def run_host_share_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return host_share_by_snapshot(silver_of(spark, root))
+
+
 def run_host_listing_transfers(spark: SparkSession, root: str) -> DataFrame:
     return host_listing_transfers(silver_of(spark, root))
 
@@ -748,3 +775,14 @@ p AS (SELECT city, neighbourhood_cleansed, room_type, CAST(year(snapshot_date) A
 SELECT city, neighbourhood_cleansed, room_type, year, month, count(*) AS priced_rows,
        median(nightly_price) AS median_price, avg(nightly_price) AS avg_price
 FROM p WHERE nightly_price IS NOT NULL GROUP BY ALL"""
+
+HOST_SHARE_BY_SNAPSHOT_SQL = with_facts() + """,
+sizes AS (SELECT city, snapshot_date, host_id, count(DISTINCT listing_id) AS n FROM silver
+          WHERE host_id IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY city, snapshot_date ORDER BY n DESC, host_id) AS r FROM sizes),
+top AS (SELECT city, snapshot_date, max(n) AS largest, sum(n) AS topn FROM ranked WHERE r <= 10 GROUP BY ALL),
+totals AS (SELECT city, snapshot_date, count(DISTINCT listing_id) AS listings FROM silver GROUP BY ALL)
+SELECT t.city, t.snapshot_date, t.listings, coalesce(top.largest, 0) AS largest_host_listings,
+       CAST(coalesce(top.largest, 0) AS DOUBLE) / t.listings AS largest_host_share,
+       CAST(coalesce(top.topn, 0) AS DOUBLE) / t.listings AS top_hosts_share
+FROM totals t LEFT JOIN top ON t.city = top.city AND t.snapshot_date = top.snapshot_date"""
