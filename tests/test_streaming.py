@@ -90,3 +90,20 @@ def test_incremental_merge_any_batch_split(spark, sf0001, tmp_path, per_batch):
 
 def test_reference_sql_is_consistent():
     assert "fnm" in gold.FACT_NEIGHBORHOOD_MONTH_SQL and "silver AS" in silver.LISTINGS_ENRICHED_SQL
+
+
+def test_replayed_batch_changes_nothing(spark, sf0001, tmp_path):
+    inputs = Inputs(spark, sf0001)
+    layout = ingest.StreamLayout(str(tmp_path / "state"))
+    cells = ingest.build_cells(spark, inputs.shapes, inputs.manifest)
+    batch = inputs.snapshots
+    ingest.apply_deliveries(spark, batch, 0, layout, inputs.manifest, inputs.shapes, inputs.income, cells)
+    first = sorted(ingest.read_store(spark, layout).collect(), key=repr)
+    # The same batch again, as after a failure before its progress was committed.
+    ingest.apply_deliveries(spark, batch, 0, layout, inputs.manifest, inputs.shapes, inputs.income, cells)
+    assert sorted(ingest.read_store(spark, layout).collect(), key=repr) == first
+    # A later batch repeating old deliveries replaces nothing.
+    assert ingest.apply_deliveries(spark, batch, 1, layout, inputs.manifest, inputs.shapes,
+                                   inputs.income, cells) is None
+    assert_same_rows(ingest.read_store(spark, layout).select(*ingest.STREAM_SILVER_COLUMNS), sf0001,
+                     SILVER_ROWS_SQL)
