@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Plain decimal text: optional sign, digits with an optional point (or a
-# leading point), optional exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Special values written by the export, kept as their floating-point values.
-SPECIAL_DOUBLE = r"^(NaN|[+-]?Infinity)$"
+# Number text accepted by the parser, in one anchored pattern: plain decimal
+# text (optional sign, digits with an optional point or a leading point,
+# optional exponent), or the special values NaN and (signed) Infinity.
+NUMBER_TEXT = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
 
 # The six listing metrics typed as doubles in the silver table.
 METRIC_COLUMNS = (
@@ -35,7 +34,7 @@ def _col(c: Column | str) -> Column:
 def parse_decimal(text: Column | str) -> Column:
     """Double from plain decimal text; NULL for anything else, never an error."""
     t = _col(text)
-    return F.when(t.rlike(PLAIN_DECIMAL) | t.rlike(SPECIAL_DOUBLE), t.try_cast("double"))
+    return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
 
 
 def valid_latitude(lat: Column | str) -> Column:
