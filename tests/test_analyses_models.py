@@ -99,7 +99,7 @@ def test_pruned_tracts_cover_every_match(spark, sf001):
         assert min(p.y for p in pts) <= b.maxy and max(p.y for p in pts) >= b.miny
 
 
-def test_kmeans_assigns_nearest_segment(spark, sf001):
+def test_kmeans_segments_every_named_neighbourhood(spark, sf001):
     out = models.run_neighbourhood_kmeans(spark, sf001)
     rows = out.collect()
     nfact = gold_of(spark, sf001)["fact_neighborhood_month"]
