@@ -99,13 +99,15 @@ def test_pruned_tracts_cover_every_match(spark, sf001):
         assert min(p.y for p in pts) <= b.maxy and max(p.y for p in pts) >= b.miny
 
 
-def test_kmeans_segments_every_named_neighbourhood(spark, sf001):
+def test_kmeans_assigns_every_neighbourhood_its_nearest_segment(spark, sf001):
     out = models.run_neighbourhood_kmeans(spark, sf001)
     rows = out.collect()
     nfact = gold_of(spark, sf001)["fact_neighborhood_month"]
     assert len(rows) == nfact.filter(F.col("neighbourhood_cleansed").isNotNull()) \
         .select("city", "neighbourhood_cleansed").distinct().count()
     assert {r.segment for r in rows} <= set(range(4)) and all(r.distance >= 0 for r in rows)
+    # Every neighbourhood sits with its nearest centre.
+    assert all(r.margin >= -1e-9 for r in rows)
 
 
 def test_occupancy_model_beats_mean_on_held_out_snapshot(spark, sf001):
