@@ -90,43 +90,44 @@ def tract_cells(polygons: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
 
     ``polygons`` needs ``rings``, ``id_col`` and ``key_cols``.  Output columns:
     ``key_cols``, ``cell_x``, ``cell_y``, ``id_col`` and ``cell_edges``.
+
+    Built in two levels so that a large polygon with many edges stays cheap:
+    first one row per grid row with the edges crossing that row, then one
+    row per cell with the row's edges not wholly left of the cell.  The work
+    is about edges x (rows + columns) per polygon, not edges x cells.
     """
     s = repr(float(cell_size))
-    # Cells are packed into one bigint (row in the high 32 bits, column offset
-    # by 2^31 in the low ones) so that de-duplicating the cells of overlapping
-    # ring envelopes (holes, touching parts) is a hash-based array_distinct.
-    with_edges = polygons.select(
-        *key_cols,
-        id_col,
-        F.expr(ring_edges_expr("rings")).alias("edges"),
-        F.expr(
-            f"""
-            array_distinct(flatten(transform(
-              filter(rings, r -> r IS NOT NULL AND size(r) > 0), r -> flatten(transform(
-                sequence(CAST(floor(array_min(transform(r, p -> p.y)) / {s}) AS BIGINT),
-                         CAST(floor(array_max(transform(r, p -> p.y)) / {s}) AS BIGINT)), cy ->
-                  transform(
-                    sequence(CAST(floor(array_min(transform(r, p -> p.x)) / {s}) AS BIGINT),
-                             CAST(floor(array_max(transform(r, p -> p.x)) / {s}) AS BIGINT)),
-                    cx -> shiftleft(cy, 32) + (cx + 2147483648)))))))
-            """
-        ).alias("cells"),
-    )
-    exploded = with_edges.select(*key_cols, id_col, "edges", F.explode("cells").alias("cell"))
-    cells = exploded.select(
-        *key_cols, id_col, "edges",
-        (F.col("cell").bitwiseAND(F.lit(0xFFFFFFFF)) - F.lit(2147483648)).alias("cell_x"),
-        F.shiftright("cell", 32).alias("cell_y"))
+
+    def cell(expr: str) -> str:
+        return f"CAST(floor({expr} / {s}) AS BIGINT)"
+
+    boxes = F.expr(f"""
+        transform(filter(rings, r -> r IS NOT NULL AND size(r) > 0), r -> named_struct(
+          'cx0', {cell('array_min(transform(r, p -> p.x))')}, 'cx1', {cell('array_max(transform(r, p -> p.x))')},
+          'cy0', {cell('array_min(transform(r, p -> p.y))')}, 'cy1', {cell('array_max(transform(r, p -> p.y))')}))""")
+    edges = F.expr(f"""
+        transform({ring_edges_expr("rings")}, e -> named_struct(
+          'x1', e.x1, 'y1', e.y1, 'x2', e.x2, 'y2', e.y2,
+          'cy0', {cell('least(e.y1, e.y2)')}, 'cy1', {cell('greatest(e.y1, e.y2)')},
+          'cx1', {cell('greatest(e.x1, e.x2)')}))""")
+    shaped = polygons.select(*key_cols, id_col, boxes.alias("boxes"), edges.alias("edges"))
+    # Level 1: grid rows covered by any ring's envelope, with the edges crossing each row.
+    rows = shaped.select(
+        *key_cols, id_col, "boxes", "edges",
+        F.explode(F.expr("array_distinct(flatten(transform(boxes, b -> sequence(b.cy0, b.cy1))))"))
+        .alias("cell_y"))
+    rows = rows.select(
+        *key_cols, id_col, "cell_y",
+        F.expr("filter(edges, e -> e.cy0 <= cell_y AND e.cy1 >= cell_y)").alias("row_edges"),
+        F.expr("array_distinct(flatten(transform(filter(boxes, b -> b.cy0 <= cell_y AND b.cy1 >= cell_y),"
+               " b -> sequence(b.cx0, b.cx1))))").alias("columns"))
+    # Level 2: cells of each row, with the row's edges that reach the cell or lie to its right.
+    cells = rows.filter(F.size("row_edges") > 0).select(
+        *key_cols, id_col, "cell_y", "row_edges", F.explode("columns").alias("cell_x"))
     return cells.select(
         *key_cols, "cell_x", "cell_y", id_col,
-        F.expr(
-            f"""
-            filter(edges, e ->
-              CAST(floor(least(e.y1, e.y2) / {s}) AS BIGINT) <= cell_y
-              AND CAST(floor(greatest(e.y1, e.y2) / {s}) AS BIGINT) >= cell_y
-              AND CAST(floor(greatest(e.x1, e.x2) / {s}) AS BIGINT) >= cell_x)
-            """
-        ).alias("cell_edges"),
+        F.expr("transform(filter(row_edges, e -> e.cx1 >= cell_x),"
+               " e -> named_struct('x1', e.x1, 'y1', e.y1, 'x2', e.x2, 'y2', e.y2))").alias("cell_edges"),
     ).filter(F.size("cell_edges") > 0)
 
 
