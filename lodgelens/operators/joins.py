@@ -15,6 +15,13 @@ DEFAULT_BROADCAST_BYTES = 512 * 1024 * 1024
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                        row_bytes: Column | None = None,
                        max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Return ``df`` hinted for broadcast if it is proven small, else unchanged (see ``size_checked``)."""
+    return size_checked(df, max_rows, row_bytes, max_bytes)[0]
+
+
+def size_checked(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                 row_bytes: Column | None = None,
+                 max_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """Return ``df`` hinted for broadcast if it is proven small, else unchanged.
 
     The check is bounded: it looks at no more than ``max_rows + 1`` rows.
@@ -22,7 +29,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     carrying arrays) the summed estimate must also stay within ``max_bytes``.
     The side is persisted so the check and the join share one computation.
     Beyond the bound the plain DataFrame is returned: Spark then plans a
-    shuffled join and adaptive execution splits skewed partitions.
+    shuffled join and adaptive execution splits skewed partitions.  The
+    second value says whether the side was proven small.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     head = df.limit(max_rows + 1)
@@ -31,4 +39,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     else:
         n, size = head.agg(F.count(F.lit(1)), F.sum(row_bytes)).first()
         small = n <= max_rows and (size or 0) <= max_bytes
-    return F.broadcast(df) if small else df
+    return (F.broadcast(df) if small else df), small

@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import broadcast_if_small
+from lodgelens.operators.joins import DEFAULT_BROADCAST_ROWS, size_checked
 
 # Cell side in degrees: a power of two, so x / size is exact and cell
 # boundaries agree with the edge-to-cell assignment bit for bit.
@@ -135,6 +135,13 @@ def prepare_cells(cells: DataFrame, cell_keys: tuple[str, ...] = ("layer",),
                   id_col: str = "tract_geoid") -> DataFrame:
     """The build side of :func:`point_in_polygon_join`: renamed cell rows,
     hinted for broadcast when their rows and estimated bytes are proven small."""
+    return prepare_cells_checked(cells, cell_keys, id_col)[0]
+
+
+def prepare_cells_checked(cells: DataFrame, cell_keys: tuple[str, ...] = ("layer",),
+                          id_col: str = "tract_geoid",
+                          max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """:func:`prepare_cells`, also telling whether the cells were proven small."""
     renamed = cells.select(
         *[F.col(k).alias(f"_pip_k{i}") for i, k in enumerate(cell_keys)],
         F.col("cell_x").alias("_pip_cx"),
@@ -144,7 +151,7 @@ def prepare_cells(cells: DataFrame, cell_keys: tuple[str, ...] = ("layer",),
     )
     # Size of a cell row: keys and id plus four doubles per edge.
     row_bytes = F.lit(96) + F.size("_pip_edges") * F.lit(40)
-    return broadcast_if_small(renamed, row_bytes=row_bytes)
+    return size_checked(renamed, max_rows, row_bytes=row_bytes)
 
 
 def point_in_polygon_join(points: DataFrame, cells: DataFrame, *,

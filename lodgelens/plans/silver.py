@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import (METRIC_COLUMNS, neighbourhood_key, parse_decimal,
                                          valid_latitude, valid_longitude)
-from lodgelens.operators.joins import broadcast_if_small
-from lodgelens.operators.spatial import (DEFAULT_CELL_SIZE, bounding_boxes, point_in_polygon_join,
-                                         polygon_meets_box_expr, prepare_cells, ring_edges_expr,
-                                         tract_cells)
+from lodgelens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from lodgelens.operators.spatial import (DEFAULT_CELL_SIZE, bounding_boxes, envelope_columns,
+                                         point_in_polygon_join, polygon_meets_box_expr, prepare_cells,
+                                         prepare_cells_checked, ring_edges_expr, tract_cells)
 from lodgelens.sources.income import parse_tract_income
 from lodgelens.sources.shapes import layer_polygons
 from lodgelens.sinks.writers import run_concurrently
@@ -103,23 +103,55 @@ def assign_tracts(points: DataFrame, shapes: DataFrame, manifest: DataFrame,
     return joined.drop("tract_layer", "tract_vintage")
 
 
+def pruned_tract_cells(points: DataFrame, shapes: DataFrame, manifest: DataFrame,
+                       cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """Cells of only the boundary records whose envelope meets a city's point box.
+
+    A polygon holding a point meets the box of its city's points, so the
+    join result is unchanged; a semi-join keeps each record once even when
+    cities share a layer.
+    """
+    boxes = bounding_boxes(points.select("city", "longitude", "latitude"))
+    city_layers = manifest.select("city", "tract_layer", "tract_vintage").distinct()
+    candidates = broadcast_if_small(boxes.join(city_layers, "city"))
+    polygons = layer_polygons(shapes, listed_snapshots(manifest)).join(
+        shapes.select("layer", "record_no", "vintage").dropDuplicates(["layer", "record_no"]),
+        ["layer", "record_no"])
+    envelope = polygons.select("*", *envelope_columns("rings"))
+    near = envelope.join(
+        candidates,
+        (envelope.layer == candidates.tract_layer) & (envelope.vintage == candidates.tract_vintage)
+        & (envelope.xmin <= candidates.maxx) & (envelope.xmax >= candidates.minx)
+        & (envelope.ymin <= candidates.maxy) & (envelope.ymax >= candidates.miny),
+        "left_semi")
+    return tract_cells(near.select("layer", "record_no", "tract_geoid", "rings"), cell_size)
+
+
 def listings_enriched(snapshots: DataFrame, manifest: DataFrame, shapes: DataFrame,
                       income: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
-                      extra_columns: tuple[str, ...] = (), cells: DataFrame | None = None) -> DataFrame:
+                      extra_columns: tuple[str, ...] = (), cells: DataFrame | None = None,
+                      cell_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The silver table: current, valid, tract-placed listing rows with income.
 
     ``extra_columns`` (such as ``shard``) are carried through after the
-    silver columns; ``cells`` is an optional prebuilt cell table.
+    silver columns; ``cells`` is an optional prebuilt cell table.  When the
+    cells of the whole layers are too large to broadcast, they are rebuilt
+    from the records near the cities' points and checked again; beyond that
+    the spatial join shuffles on the cell key.
     """
+    whole = cells if cells is not None else manifest_tract_cells(shapes, manifest, cell_size)
     # The three small sides are independent: size-check them as concurrent jobs.
-    current, prepared, tract_income = run_concurrently([
+    current, (prepared, small), tract_income = run_concurrently([
         lambda: broadcast_if_small(current_deliveries(snapshots, manifest)),
-        lambda: prepare_cells(cells if cells is not None else manifest_tract_cells(shapes, manifest, cell_size)),
+        lambda: prepare_cells_checked(whole, max_rows=cell_broadcast_rows),
         lambda: broadcast_if_small(parse_tract_income(income)),
     ])
     rows = current_rows(snapshots, manifest, with_layer=True, current=current)
     valid = valid_listing_rows(rows).withColumn(
         "neighbourhood_key", neighbourhood_key("neighbourhood_cleansed", "neighbourhood"))
+    if not small and cells is None:
+        pruned = pruned_tract_cells(valid, shapes, manifest, cell_size)
+        prepared, small = prepare_cells_checked(pruned, max_rows=cell_broadcast_rows)
     placed = assign_tracts(valid, shapes, manifest, cell_size, prepared)
     enriched = placed.join(tract_income, ["city", "tract_geoid"], "left")
     return enriched.select(*SILVER_COLUMNS, *extra_columns)

@@ -275,3 +275,12 @@ def test_broadcast_only_below_the_bound(spark):
         assert "BroadcastHashJoin" not in big.join(wide, "k")._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_silver_prunes_cells_when_too_large_to_broadcast(spark, sf001):
+    from lodgelens.sources.tables import Inputs
+    i = Inputs(spark, sf001)
+    # A bound of 1000 cell rows forces the pruned rebuild; a bound of 1 forces the shuffled join.
+    for bound in (1000, 1):
+        out = silver.listings_enriched(i.snapshots, i.manifest, i.shapes, i.income, cell_broadcast_rows=bound)
+        assert_same_rows(out, sf001, silver.LISTINGS_ENRICHED_SQL)
