@@ -43,8 +43,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asking Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
