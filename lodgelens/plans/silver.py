@@ -134,16 +134,23 @@ def listings_enriched(snapshots: DataFrame, manifest: DataFrame, shapes: DataFra
     """The silver table: current, valid, tract-placed listing rows with income.
 
     ``extra_columns`` (such as ``shard``) are carried through after the
-    silver columns; ``cells`` is an optional prebuilt cell table.  When the
+    silver columns; ``cells`` is an optional prebuilt cell table (as built by
+    ``tract_cells``, or already passed through ``prepare_cells``).  When the
     cells of the whole layers are too large to broadcast, they are rebuilt
     from the records near the cities' points and checked again; beyond that
     the spatial join shuffles on the cell key.
     """
     whole = cells if cells is not None else manifest_tract_cells(shapes, manifest, cell_size)
+
+    def cells_side():
+        if "_pip_edges" in whole.columns:  # already prepared (and size-checked) by the caller
+            return whole, True
+        return prepare_cells_checked(whole, max_rows=cell_broadcast_rows)
+
     # The three small sides are independent: size-check them as concurrent jobs.
     current, (prepared, small), tract_income = run_concurrently([
         lambda: broadcast_if_small(current_deliveries(snapshots, manifest)),
-        lambda: prepare_cells_checked(whole, max_rows=cell_broadcast_rows),
+        cells_side,
         lambda: broadcast_if_small(parse_tract_income(income)),
     ])
     rows = current_rows(snapshots, manifest, with_layer=True, current=current)
