@@ -15,7 +15,7 @@ from lodgelens.functions.parsing import (METRIC_COLUMNS, neighbourhood_key, pars
                                          valid_latitude, valid_longitude)
 from lodgelens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from lodgelens.operators.spatial import (DEFAULT_CELL_SIZE, bounding_boxes, envelope_columns,
-                                         point_in_polygon_join, polygon_meets_box_expr, prepare_cells,
+                                         point_in_polygon_join, polygon_meets_box_expr,
                                          prepare_cells_checked, ring_edges_expr, tract_cells)
 from lodgelens.sources.income import parse_tract_income
 from lodgelens.sources.shapes import layer_polygons
@@ -165,15 +165,24 @@ def listings_enriched(snapshots: DataFrame, manifest: DataFrame, shapes: DataFra
 
 
 def tract_assignment(snapshots: DataFrame, manifest: DataFrame, shapes: DataFrame,
-                     cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
-    """Every valid current row with the tract that strictly contains it."""
-    current, prepared = run_concurrently([
+                     cell_size: float = DEFAULT_CELL_SIZE,
+                     cell_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Every valid current row with the tract that strictly contains it.
+
+    Like the silver table, cells too large to broadcast are rebuilt from the
+    records near the cities' points before falling back to a shuffled join.
+    """
+    current, (prepared, small) = run_concurrently([
         lambda: broadcast_if_small(current_deliveries(snapshots, manifest)),
-        lambda: prepare_cells(manifest_tract_cells(shapes, manifest, cell_size)),
+        lambda: prepare_cells_checked(manifest_tract_cells(shapes, manifest, cell_size),
+                                      max_rows=cell_broadcast_rows),
     ])
     rows = current_rows(snapshots, manifest, with_layer=True, current=current).select(
         "city", "snapshot_date", "id", "latitude", "longitude", "tract_layer", "tract_vintage")
     valid = valid_listing_rows(rows)
+    if not small:
+        prepared, _ = prepare_cells_checked(pruned_tract_cells(valid, shapes, manifest, cell_size),
+                                            max_rows=cell_broadcast_rows)
     placed = assign_tracts(valid, shapes, manifest, cell_size, prepared)
     return placed.select("city", "snapshot_date", "listing_id", "longitude", "latitude", "tract_geoid")
 

@@ -284,3 +284,10 @@ def test_silver_prunes_cells_when_too_large_to_broadcast(spark, sf001):
     for bound in (1000, 1):
         out = silver.listings_enriched(i.snapshots, i.manifest, i.shapes, i.income, cell_broadcast_rows=bound)
         assert_same_rows(out, sf001, silver.LISTINGS_ENRICHED_SQL)
+
+
+def test_tract_assignment_prunes_cells_when_too_large(spark, sf001):
+    from lodgelens.sources.tables import Inputs
+    i = Inputs(spark, sf001)
+    out = silver.tract_assignment(i.snapshots, i.manifest, i.shapes, cell_broadcast_rows=1000)
+    assert_same_rows(out, sf001, silver.TRACT_ASSIGNMENT_SQL)
