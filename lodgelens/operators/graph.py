@@ -1,13 +1,14 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation: every vertex starts with its own id as label and
-repeatedly takes the smallest label among itself and its neighbours, until
-no label changes.  Each round is one join of edges with labels and one
-partially aggregated ``min``, so a vertex with very many edges costs one
-partial minimum per task rather than one hot group.  Rounds also jump labels
-(a vertex adopts its label's label), which shortens long chains.  Lineage is
-cut with ``checkpoint()`` into the session's checkpoint folder every few
-rounds, so a lost executor recomputes at most those rounds.
+Alternating stars: every round rewires each vertex to the smallest vertex
+among its neighbours, first for the larger neighbours of each vertex, then
+for the smaller ones.  Paths fold roughly in half each round, so the number
+of rounds grows with the logarithm of the longest chain, in any order of
+ids; the loop ends only when a round changes no edge.  Minima are partially
+aggregated before the shuffle, and the join that hands a vertex's minimum
+to its edges is a plain equi-join that adaptive execution splits when one
+vertex has very many edges.  Each round's edges are written with
+``checkpoint()`` into the shared folder, so a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -18,37 +19,49 @@ from pyspark.sql import functions as F
 from lodgelens.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
-    """``(vertex, component)`` where component is the smallest vertex id in its component."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    links = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    links = links.checkpoint()
-    labels = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")) \
-        .withColumnRenamed("a", "vertex")
-    labels = labels.checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        offered = (links.join(labels.withColumnRenamed("vertex", "a"), "a")
-                   .select(F.col("b").alias("vertex"), "label"))
-        merged = (offered.unionByName(labels)
-                  .groupBy("vertex").agg(F.min("label").alias("label")))
-        # Jump: take the label of the current label when it is smaller.
-        jumped = (merged.join(merged.select(F.col("vertex").alias("label"),
-                                            F.col("label").alias("label2")), "label", "left")
-                  .select("vertex", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        else:
-            jumped = jumped.cache()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "vertex")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+def _rewired(neighbours: DataFrame) -> DataFrame:
+    """``(u, v, m)``: each directed edge with the smallest vertex next to ``u``, ``u`` included."""
+    smallest = neighbours.groupBy("u").agg(F.min("v").alias("m"))
+    return neighbours.join(smallest, "u").select("u", "v", F.least("u", "m").alias("m"))
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Order-free identity of an edge set: its size and two hash sums."""
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")),
+                    F.sum(F.hash("u", "v").cast("long"))).first()
+    return tuple(row)
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(vertex, component)`` where component is the smallest vertex id in its component.
+
+    Edges with a NULL end are ignored; a vertex linked only to itself is its own component.
+    """
+    checkpoint_root(edges.sparkSession)
+    pairs = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
+             .filter(F.col("u").isNotNull() & F.col("v").isNotNull()))
+    loops = pairs.filter(F.col("u") == F.col("v")).select(F.col("u").alias("vertex")).distinct()
+    current = (pairs.filter(F.col("u") != F.col("v"))
+               .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+               .distinct().checkpoint())
+    before = _fingerprint(current)
+    while before[0]:
+        both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _rewired(both).filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        # Every edge now points from a vertex to a smaller one.
+        small = _rewired(large.distinct())
+        current = (small.select(F.col("v").alias("u"), F.col("m").alias("v"))
+                   .unionByName(small.select("u", F.col("m").alias("v")))
+                   .filter(F.col("u") != F.col("v")).distinct().checkpoint())
+        after = _fingerprint(current)
+        if after == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = after
+    linked = current.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+    roots = current.select(F.col("v").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
+    found = linked.unionByName(roots)
+    alone = loops.join(found, "vertex", "left_anti").withColumn("component", F.col("vertex"))
+    return found.unionByName(alone)
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
