@@ -36,6 +36,7 @@ WINDOW_WORDS = 50
 COVERS = {1: [0], 3: [0, 1], 7: [0, 1, 3], 13: [0, 1, 3, 9], 21: [3, 6, 7, 12, 14], 31: [1, 5, 11, 24, 25, 27]}
 MAX_BITMAP_BITS = 1 << 29
 _BITS_PER_ANCHOR = 16
+_PROBES = (0, 17, 35)  # an anchor sets three bits, placed by different parts of its hash
 _BITS_PER_ROW = 1 << 15  # what Spark's bitmap functions keep in one row
 
 _BASE = 0x9E3779B97F4A7C15  # any odd number has an inverse modulo 2**64
@@ -111,10 +112,11 @@ def _shared_anchors(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _bitmap(anchors: DataFrame) -> np.ndarray:
-    """Bits set at the anchors' hashes, as bytes; at most ``MAX_BITMAP_BITS`` bits."""
+    """A Bloom filter of the anchors, as bytes; at most ``MAX_BITMAP_BITS`` bits."""
     anchors = stored(anchors)
     bits = min(max(_BITS_PER_ROW, 1 << (anchors.count() * _BITS_PER_ANCHOR).bit_length()), MAX_BITMAP_BITS)
-    place = anchors.select(F.col("h").bitwiseAND(F.lit(bits - 1)).alias("bit"))
+    place = anchors.select(F.explode(F.array(*[F.shiftrightunsigned("h", probe).bitwiseAND(F.lit(bits - 1))
+                                               for probe in _PROBES])).alias("bit"))
     rows = (place.groupBy(F.shiftright("bit", 15).alias("row"))
             .agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(F.lit(_BITS_PER_ROW - 1))).alias("part")).collect())
     out = np.zeros((bits // _BITS_PER_ROW, _BITS_PER_ROW // 8), np.uint8)
@@ -123,19 +125,24 @@ def _bitmap(anchors: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
+def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    found = np.ones(len(hashes), bool)
+    for probe in _PROBES:
+        place = (hashes >> np.uint64(probe)) & np.uint64(len(bitmap) * 8 - 1)
+        found &= (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return found
+
+
 def _candidate_windows(rows: DataFrame, bitmap: np.ndarray, window: int) -> DataFrame:
     """``(h, doc_id, variant, start)`` of every window that holds a shared anchor."""
     shared = rows.sparkSession.sparkContext.broadcast(bitmap)
     period, _, length = cover(window)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
-        last = np.uint64(len(bits) * 8 - 1)
         for batch in (part for whole in batches for part in slices(whole, "text")):
             words, bounds = word_hashes(batch.column("text"))
             at, doc = anchor_starts(bounds, window)
-            place = stretch_hashes(words, at, length) & last
-            known = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            known = _in_bitmap(shared.value, stretch_hashes(words, at, length))
             at, doc = at[known], doc[known]
             # Windows around an anchor start up to a period before it, inside its document.
             change = np.zeros(len(words) + 2, np.int64)
