@@ -28,7 +28,8 @@ HEX = r"[0-9a-f]+"
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 12, 18, 16
 # Tokens for the Markov models: long and with both a letter and a digit, as nearly all keys have.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
-IDENTIFIER = r"(?<![A-Za-z])[A-Za-z_]{8,40}(?![A-Za-z])"
+IDENTIFIER = r"[A-Za-z_]{14,}"
+TRAINING_TEXTS = 20_000  # about so many texts train the Markov models
 MIN_RATIO = 0.7  # mean natural-log likelihood ratio per character pair
 
 # Models tell letters apart without their case, and digits; everything else is one symbol.
@@ -47,9 +48,10 @@ def _pair_codes(value: Column) -> Column:
         at, lambda i: _code(F.substr(value, i, F.lit(1))) * _SIDE + _code(F.substr(value, i + 1, F.lit(1)))))
 
 
-def matches(text: Column, pattern: str, kind: str, order: int, keep: Column | None = None) -> Column:
+def matches(text: Column, pattern: str, kind: str, order: int, sign: str, keep: Column | None = None) -> Column:
     """Leftmost non-overlapping matches as structs ``start, rank, kind, end, value``, in code points.
 
+    ``sign`` is a cheaper pattern that every text with a match to keep has.
     ``keep`` is an array of booleans aligned with the matches.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -65,7 +67,7 @@ def matches(text: Column, pattern: str, kind: str, order: int, keep: Column | No
         F.get(ends, i + 1).alias("end"), m.alias("value"), (F.get(keep, i) if keep is not None else F.lit(True))
         .alias("keep")))
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string,keep:boolean>>")
-    return F.when(text.rlike(pattern), F.filter(spans, lambda x: x["keep"])).otherwise(none)
+    return F.when(text.rlike(sign) & text.rlike(pattern), F.filter(spans, lambda x: x["keep"])).otherwise(none)
 
 
 def pattern_spans(text: Column) -> Column:
@@ -73,18 +75,22 @@ def pattern_spans(text: Column) -> Column:
     values = F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2))
     long_enough = F.transform(values, lambda v: F.length(v) >= MIN_ASSIGNED)
     # Maximal runs of a class are as long as asked exactly when so many of its characters are in a row.
+    access, digits = (p.replace("+", f"{{{n},}}") for p, n in ((ACCESS, MIN_ACCESS - 4), (HEX, MIN_HEX)))
+    value = rf"[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{{{MIN_ASSIGNED}}}"
     return F.array_sort(F.concat(
-        matches(text, ASSIGN, "assign", 0, long_enough),
-        matches(text, ACCESS.replace("+", f"{{{MIN_ACCESS - 4},}}"), "access", 1),
-        matches(text, HEX.replace("+", f"{{{MIN_HEX},}}"), "hex", 2)))
+        matches(text, ASSIGN, "assign", 0, value, long_enough),
+        matches(text, access, "access", 1, "AKIA"), matches(text, digits, "hex", 2, digits)))
 
 
-def train_ratios(texts: DataFrame, text: str = "text") -> list[float]:
+def train_ratios(texts: DataFrame, text: str = "text", sample: int = TRAINING_TEXTS) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of each pair of symbols.
 
-    Both models count pairs over all texts and are smoothed by one half.
-    The result has one number for each pair of symbols whatever the corpus.
+    Both models count pairs in about ``sample`` texts, chosen by a hash of
+    the text, and are smoothed by one half.  The result has one number for
+    each pair of symbols whatever the corpus.
     """
+    share = int(1_000_000 * min(1, sample / max(texts.count(), 1)))
+    texts = texts.filter(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share)
     found = pattern_spans(F.col(text))
     samples = F.concat(
         F.transform(found, lambda s: F.struct(F.lit(True).alias("random"), F.regexp_extract(
@@ -127,7 +133,7 @@ def find_secrets(docs: DataFrame, text: str = "text", ratios: list[float] | None
 
     with_base = docs.withColumn("_base", base)
     apart = lambda span: ~F.exists("_base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    more = F.filter(matches(whole, CANDIDATE, "markov", 3), lambda s: apart(s) & random_looking(s))
+    more = F.filter(matches(whole, CANDIDATE, "markov", 3, "[0-9]"), lambda s: apart(s) & random_looking(s))
     return with_base.withColumn("secrets", F.array_sort(F.concat("_base", more))).drop("_base")
 
 
