@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Number text accepted by the parser, in one anchored pattern: plain decimal
 # text (optional sign, digits with an optional point or a leading point,
 # optional exponent), or the special values NaN and (signed) Infinity.
-NUMBER_TEXT = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+NUMBER_TEXT = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 
 # The six listing metrics typed as doubles in the silver table.
 METRIC_COLUMNS = (
@@ -56,7 +56,7 @@ def neighbourhood_key(primary: Column | str, fallback: Column | str) -> Column:
 
 # Census GEO_ID of a tract: summary level 140, then "US" and the 11-digit id.
 TRACT_GEO_PREFIX = "1400000US"
-TRACT_GEOID_PATTERN = r"US([0-9]{11})$"
+TRACT_GEOID_PATTERN = r"US([0-9]{11})\z"
 
 
 def extract_tract_geoid(geo_id: Column | str) -> Column:

@@ -8,7 +8,6 @@ records; hot keys are handled by partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from lodgelens.plans.gold import (LISTING_FACT_DEF, NB, NEIGHBORHOOD_FACT_DEF, p
 from lodgelens.plans.silver import (ASSIGNED_CTE, CURRENT_ROWS_CTE, assign_tracts,
                                     valid_listing_rows)
 from lodgelens.plans.silver_source import gold_of, silver_of
-from lodgelens.session import run_folder
+from lodgelens.session import checkpoint_root, run_folder
 from lodgelens.sources.tables import FILE_KEY, Inputs, current_rows
 
 # Standard room types reported in their own column, with the column names.
@@ -427,14 +426,14 @@ def redelivery_resolution(snapshots: DataFrame) -> DataFrame:
                    .select(*FILE_KEY, "id").distinct())
     missing = (earlier_ids.join(latest_ids, [*FILE_KEY, "id"], "left_anti")
                .groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("missing_ids")))
-    seconds = F.unix_seconds("current_delivered_at") - F.unix_seconds("_first")
+    micros = F.unix_micros("current_delivered_at") - F.unix_micros("_first")
     return (files.join(missing, list(FILE_KEY), "left")
             .select(*FILE_KEY, F.col("deliveries").cast("bigint").alias("deliveries"),
                     "current_delivered_at",
                     F.col("superseded_rows").cast("bigint").alias("superseded_rows"),
                     F.col("current_rows").cast("bigint").alias("current_rows"),
                     F.coalesce("missing_ids", F.lit(0)).cast("bigint").alias("missing_ids"),
-                    F.floor(seconds / 86400).cast("int").alias("lag_days")))
+                    F.floor(micros / 86_400_000_000).cast("int").alias("lag_days")))
 
 
 # ----------------------------------------------------------------------------
@@ -463,8 +462,9 @@ def approx_heavy_hosts(rows: DataFrame, support: float = 0.01) -> DataFrame:
     Counts are exact, which meets the approximate guarantee (never below the
     true count, never more than 0.005 N above it).
     """
-    per_host = rows.groupBy("host_id").agg(F.count(F.lit(1)).alias("approx_rows")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    per_host = rows.groupBy("host_id").agg(F.count(F.lit(1)).alias("approx_rows"))
+    checkpoint_root(rows.sparkSession)
+    per_host = per_host.checkpoint()
     total = per_host.agg(F.sum("approx_rows")).first()[0] or 0
     return per_host.filter(F.col("host_id").isNotNull()
                            & (F.col("approx_rows") >= F.lit(support * total)))

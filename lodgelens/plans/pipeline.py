@@ -178,7 +178,10 @@ def materialize_marts(spark: SparkSession, gold: GoldTables, location: str,
 
 
 def split_by_city(df: DataFrame, tags: dict[str, str]) -> dict[str, DataFrame]:
-    """One table per tagged city, without the city column."""
+    """One table per tagged city, without the city column; a city without a tag is an error."""
+    untagged = df.filter(F.col("city").isNull() | ~F.col("city").isin(list(tags))).select("city").distinct().take(10)
+    if untagged:
+        raise ValueError(f"no tag for cities {[row.city for row in untagged]}")
     return {tag: df.filter(F.col("city") == city).drop("city") for city, tag in tags.items()}
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.functions.parsing import TRACT_GEO_PREFIX, extract_tract_geoid, scrub_number
+from lodgelens.functions.parsing import TRACT_GEO_PREFIX, scrub_number
 from lodgelens.sources.tables import Inputs
 
 # Column of the export holding the median household income estimate.
@@ -20,17 +20,13 @@ def scan_income_csv(spark: SparkSession, path: str, city: str) -> DataFrame:
 def parse_tract_income(income: DataFrame) -> DataFrame:
     """Tract rows of the export as ``city, tract_geoid, median_income``.
 
-    Keeps rows whose GEO_ID is a tract id (summary level 140 followed by
-    ``US`` and exactly 11 digits at the end).  Header repeats, county rows
+    Keeps rows whose GEO_ID is a tract id: the prefix of summary level 140
+    and 11 digits, nothing else.  Header repeats, county rows
     and malformed ids drop out; repeated rows stay.
     """
-    geoid = extract_tract_geoid("GEO_ID")
-    return (
-        income.filter(F.col("GEO_ID").startswith(TRACT_GEO_PREFIX))
-        .select("city", geoid.alias("tract_geoid"),
-                scrub_number(INCOME_ESTIMATE_COLUMN).alias("median_income"))
-        .filter(F.length("tract_geoid") == 11)
-    )
+    geoid = F.regexp_extract("GEO_ID", rf"^{TRACT_GEO_PREFIX}([0-9]{{11}})\z", 1)
+    parsed = income.select("city", geoid.alias("tract_geoid"), scrub_number(INCOME_ESTIMATE_COLUMN).alias("median_income"))
+    return parsed.filter("tract_geoid <> ''")
 
 
 PARSE_TRACT_INCOME_SQL = """

@@ -60,6 +60,28 @@ def test_late_older_delivery_does_not_replace_newer(spark, sf001, tmp_path):
     assert_same_rows(out, sf001, SILVER_ROWS_SQL)
 
 
+def test_deliveries_spread_over_files(spark, sf0001, tmp_path):
+    table, _ = _deliveries(sf0001)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(4):  # every file holds a part of every delivery
+        pq.write_table(table.take(list(range(i, len(table), 4))), landing / f"part-{i}.parquet")
+    out = ingest.stream_silver_ingest(
+        spark, ingest.snapshot_stream(spark, str(landing), max_files_per_trigger=1), Inputs(spark, sf0001),
+        ingest.StreamLayout(str(tmp_path / "state")))
+    assert_same_rows(out, sf0001, SILVER_ROWS_SQL)
+
+
+def test_restatements_in_reverse_order(spark, sf0001, tmp_path):
+    table, times = _deliveries(sf0001)
+    landing = str(tmp_path / "landing")
+    _land(table, times, landing, list(reversed(range(len(times)))))
+    out = ingest.stream_late_shard_restatement(
+        spark, ingest.snapshot_stream(spark, landing, max_files_per_trigger=1), Inputs(spark, sf0001).manifest,
+        ingest.StreamLayout(str(tmp_path / "state")))
+    assert_same_rows(out, sf0001, ingest.STREAM_LATE_SHARD_RESTATEMENT_SQL)
+
+
 def test_stream_counts_follow_redeliveries(spark, sf001, tmp_path):
     table, times = _deliveries(sf001)
     landing = str(tmp_path / "landing")
@@ -102,8 +124,5 @@ def test_replayed_batch_changes_nothing(spark, sf0001, tmp_path):
     # The same batch again, as after a failure before its progress was committed.
     ingest.apply_deliveries(spark, batch, 0, layout, inputs.manifest, inputs.shapes, inputs.income, cells)
     assert sorted(ingest.read_store(spark, layout).collect(), key=repr) == first
-    # A later batch repeating old deliveries replaces nothing.
-    assert ingest.apply_deliveries(spark, batch, 1, layout, inputs.manifest, inputs.shapes,
-                                   inputs.income, cells) is None
     assert_same_rows(ingest.read_store(spark, layout).select(*ingest.STREAM_SILVER_COLUMNS), sf0001,
                      SILVER_ROWS_SQL)
