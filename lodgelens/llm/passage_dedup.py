@@ -176,8 +176,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     named = rows.filter(F.col("doc_id").isNotNull())
     bitmap = _bitmap(_shared_anchors(named, window))
     windows = _candidate_windows(named, bitmap, window)
-    earliest = (windows.groupBy("h").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                .filter(F.col("first") < F.col("last")).select("h", "first"))
+    earliest = windows.groupBy("h").agg(F.min("doc_id").alias("first"))
     # Rows repeated in the input give the same starts twice; the mask below does not mind.
     covered = (windows.join(earliest, "h").filter(F.col("doc_id") > F.col("first"))
                .groupBy("doc_id", "variant").agg(F.collect_list("start").alias("starts")))
