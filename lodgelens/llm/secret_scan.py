@@ -30,7 +30,7 @@ MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 12, 18, 16
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"[A-Za-z_]{14,}"
 TRAINING_TEXTS = 20_000  # about so many texts train the Markov models
-MIN_RATIO = 0.7  # mean natural-log likelihood ratio per character pair
+MIN_RATIO = 0.5  # mean natural-log likelihood ratio per character pair
 
 # Models tell letters apart without their case, and digits; everything else is one symbol.
 SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789"
