@@ -22,7 +22,8 @@ from lodgelens.plans.gold import (LISTING_FACT_DEF, NB, NEIGHBORHOOD_FACT_DEF, p
 from lodgelens.plans.silver import (ASSIGNED_CTE, CURRENT_ROWS_CTE, assign_tracts,
                                     valid_listing_rows)
 from lodgelens.plans.silver_source import gold_of, silver_of
-from lodgelens.session import checkpoint_root, run_folder
+from lodgelens.session import checkpoint_root, table_folder
+from lodgelens.sinks.writers import sink_full_overwrite
 from lodgelens.sources.tables import FILE_KEY, Inputs, current_rows
 
 # Standard room types reported in their own column, with the column names.
@@ -112,20 +113,19 @@ def scd2_history(states: DataFrame) -> DataFrame:
             .select("city", "listing_id", *cols, "valid_from", "valid_to", "is_current"))
 
 
-def merge_history(history: DataFrame, states: DataFrame) -> DataFrame:
-    """Merge new snapshot states into an existing type-2 history.
+def merge_history(history: DataFrame, states: DataFrame, changed: DataFrame) -> DataFrame:
+    """Bring an existing type-2 history up to date with new or corrected snapshots.
 
-    Each existing row stands for its state observed at ``valid_from``; new
-    observations are added and runs are rebuilt, which closes superseded
-    rows (their ``valid_to`` is set) and keeps unchanged runs as they were.
+    ``changed`` names the listings (``city``, ``listing_id``) that a delivery
+    added, altered or removed; ``states`` holds the present states of all
+    snapshots.  The rows of those listings are rebuilt from all their states,
+    which closes superseded rows and undoes what a correction made wrong; the
+    history of all other listings stays as it is.
     """
-    cols = ["city", "listing_id", "host_id", "room_type", NB]
-    observed = history.select(*cols, F.col("valid_from").alias("snapshot_date"), F.lit(0).alias("_p"))
-    merged = observed.unionByName(states.select(*cols, "snapshot_date", F.lit(1).alias("_p")))
-    # A new observation of an already recorded snapshot replaces the old one.
-    w = Window.partitionBy("city", "listing_id", "snapshot_date").orderBy(F.col("_p").desc())
-    latest = merged.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n", "_p")
-    return scd2_history(latest)
+    touched = changed.select(F.col("city").alias("_city"), F.col("listing_id").alias("_listing")).distinct()
+    same = F.col("city").eqNullSafe(F.col("_city")) & F.col("listing_id").eqNullSafe(F.col("_listing"))
+    rebuilt = scd2_history(states.join(touched, same, "left_semi"))
+    return history.join(touched, same, "left_anti").unionByName(rebuilt)
 
 
 def room_type_mix(silver: DataFrame) -> DataFrame:
@@ -491,9 +491,12 @@ def run_listing_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     dated = states.join(newest, "city")
     earlier = dated.filter(F.col("snapshot_date") < F.col("_newest")).drop("_newest")
     latest = dated.filter(F.col("snapshot_date") == F.col("_newest")).drop("_newest")
-    path = run_folder(spark, "listing-history")
-    scd2_history(earlier).write.mode("overwrite").parquet(path)
-    return merge_history(spark.read.parquet(path), latest)
+    path = table_folder(spark, root, "listing_history")
+    sink_full_overwrite(scd2_history(earlier), path)
+    # The merged rows are stored before they replace the table they were read from.
+    checkpoint_root(spark)
+    sink_full_overwrite(merge_history(spark.read.parquet(path), states, latest).checkpoint(), path)
+    return spark.read.parquet(path)
 
 
 def run_room_type_mix(spark: SparkSession, root: str) -> DataFrame:

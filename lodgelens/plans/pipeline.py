@@ -7,6 +7,7 @@ table (lineage is cut there) rather than recomputing upstream work.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,14 +20,18 @@ from lodgelens.plans.gold import (HOST_FACT_COLUMNS, LISTING_FACT_COLUMNS, LISTI
                                   NEIGHBORHOOD_FACT_COLUMNS, NEIGHBORHOOD_FACT_DEF, fact_host_summary,
                                   fact_listing_summary, fact_neighborhood_month, preview, with_facts)
 from lodgelens.plans.marts import MART_NAMES, all_marts
-from lodgelens.plans.silver import SILVER_COLUMNS, listings_enriched, quarantine_bad_coordinates
+from lodgelens.plans.silver import (SILVER_COLUMNS, listings_enriched, quarantine_bad_coordinates,
+                                    valid_listing_rows)
 from lodgelens.plans.silver_source import (LISTING_FACT_SCHEMA, NEIGHBORHOOD_FACT_SCHEMA, SILVER_SCHEMA,
                                            gold_of)
-from lodgelens.session import run_folder
+from lodgelens.session import checkpoint_root, run_folder, table_folder
 from lodgelens.sinks.writers import (materialize_table, publish_table, read_layer, run_concurrently,
                                      sink_dynamic_overwrite, sink_full_overwrite)
+from lodgelens.sources.csv_files import snapshots_from_files
 from lodgelens.sources.tables import Inputs, current_rows
 
+logger = logging.getLogger(__name__)
+
 SILVER_PARTITIONS = ("city", "snapshot_date")
 FACT_PARTITIONS = ("city", "year")
 # Tags of the per-city tables combined by the tagged unions.
@@ -45,25 +50,30 @@ PUBLISHED_NAMES = {
 # ----------------------------------------------------------------------------
 
 def bronze_to_silver(spark: SparkSession, inputs: Inputs, silver_path: str,
-                     quarantine_path: str | None = None,
-                     cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+                     quarantine_path: str | None = None, cell_size: float = DEFAULT_CELL_SIZE,
+                     snapshots: DataFrame | None = None) -> DataFrame:
     """Write silver by (city, snapshot_date), replacing only the partitions produced.
 
     Rows failing coordinate validation are written beside it when
-    ``quarantine_path`` is given.  Returns the written rows of the
-    processed snapshots, read back.  Re-running, or running again after a
-    stop, leaves the same table: each partition is swapped in at commit.
+    ``quarantine_path`` is given.  ``snapshots`` are the raw rows, by default
+    the ``listing_snapshots`` table.  Returns the rows this run wrote, read
+    back: a partition that an earlier run left and this one did not produce
+    stays in the table but is not returned.  Re-running, or running again
+    after a stop, leaves the same table: each partition is swapped in at commit.
     """
-    silver = listings_enriched(inputs.snapshots, inputs.manifest, inputs.shapes, inputs.income,
-                               cell_size)
+    if snapshots is None:
+        snapshots = inputs.snapshots
+    silver = listings_enriched(snapshots, inputs.manifest, inputs.shapes, inputs.income, cell_size)
+    # Every valid row reaches silver, so the partitions follow from a narrow scan.
+    narrow = current_rows(snapshots, inputs.manifest).select(*SILVER_PARTITIONS, "id", "latitude", "longitude")
+    produced = broadcast_if_small(valid_listing_rows(narrow).select(*SILVER_PARTITIONS).distinct())
     writes = [lambda: sink_dynamic_overwrite(silver, silver_path, SILVER_PARTITIONS)]
     if quarantine_path:
-        bad = quarantine_bad_coordinates(current_rows(inputs.snapshots, inputs.manifest))
+        bad = quarantine_bad_coordinates(current_rows(snapshots, inputs.manifest))
         writes.append(lambda: sink_dynamic_overwrite(bad, quarantine_path, SILVER_PARTITIONS))
     run_concurrently(writes)
-    listed = inputs.manifest.select(*SILVER_PARTITIONS).distinct()
     written = read_layer(spark, silver_path, SILVER_SCHEMA, SILVER_COLUMNS)
-    return written.join(broadcast_if_small(listed), list(SILVER_PARTITIONS), "left_semi").select(*SILVER_COLUMNS)
+    return written.join(produced, list(SILVER_PARTITIONS), "left_semi").select(*SILVER_COLUMNS)
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -197,19 +207,15 @@ def union_tagged(tables_by_tag: dict[str, DataFrame]) -> DataFrame:
 
 def partition_overwrite_modes(spark: SparkSession, silver: DataFrame, work: str,
                               city: str = "northport") -> DataFrame:
-    """Rewrite one city's partitions in dynamic and in static mode and count what is left."""
-    base = f"{work}/base"
-    sink_dynamic_overwrite(silver, base, SILVER_PARTITIONS)
-    written = read_silver(spark, base)
+    """Rewrite one city's partitions in dynamic and then in static mode and count what is left."""
+    path = f"{work}/silver"
+    sink_full_overwrite(silver, path, SILVER_PARTITIONS)
+    # Stored apart, since both rewrites replace the files it is read from.
+    checkpoint_root(spark)
+    subset = read_silver(spark, path).filter(F.col("city") == city).checkpoint()
     results = []
-    for mode in ("dynamic", "static"):
-        path = f"{work}/{mode}"
-        sink_full_overwrite(written, path, SILVER_PARTITIONS)
-        subset = read_silver(spark, base).filter(F.col("city") == city)
-        if mode == "dynamic":
-            sink_dynamic_overwrite(subset, path, SILVER_PARTITIONS)
-        else:
-            sink_full_overwrite(subset, path, SILVER_PARTITIONS)
+    for mode, rewrite in (("dynamic", sink_dynamic_overwrite), ("static", sink_full_overwrite)):
+        rewrite(subset, path, SILVER_PARTITIONS)
         left = read_silver(spark, path).agg(
             F.count_distinct(*SILVER_PARTITIONS).alias("partitions"),
             F.count(F.lit(1)).alias("rows")).first()
@@ -261,8 +267,8 @@ def refresh_pipeline(spark: SparkSession, inputs: Inputs, layout: RefreshLayout)
 
 
 def build_gold(spark: SparkSession, root: str) -> GoldTables:
-    """Silver and gold for an input root, written under a new run folder."""
-    layout = RefreshLayout(run_folder(spark, "gold"))
+    """Silver and gold for an input root, replacing those of the run before."""
+    layout = RefreshLayout(table_folder(spark, root, "marts"))
     silver = bronze_to_silver(spark, Inputs(spark, root), layout.silver)
     return silver_to_gold(spark, silver, layout.gold)
 
@@ -272,26 +278,47 @@ def build_gold(spark: SparkSession, root: str) -> GoldTables:
 # ----------------------------------------------------------------------------
 
 def run_bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
-    layout = RefreshLayout(run_folder(spark, "silver"))
+    layout = RefreshLayout(table_folder(spark, root, "bronze_to_silver"))
     return bronze_to_silver(spark, Inputs(spark, root), layout.silver, layout.quarantine)
 
 
+def run_listings_enriched(spark: SparkSession, root: str) -> DataFrame:
+    return bronze_to_silver(spark, Inputs(spark, root), table_folder(spark, root, "listings_enriched"))
+
+
+def run_raw_files_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows straight from the delivered CSV files, whatever their header layouts."""
+    inputs = Inputs(spark, root)
+    return bronze_to_silver(spark, inputs, table_folder(spark, root, "raw_files_to_silver"),
+                            snapshots=snapshots_from_files(inputs.files))
+
+
+def run_quarantine_bad_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rows with unusable coordinates by city and snapshot, replacing those of the run before."""
+    i = Inputs(spark, root)
+    bad = quarantine_bad_coordinates(current_rows(i.snapshots, i.manifest))
+    path = table_folder(spark, root, "quarantine_bad_coordinates")
+    sink_full_overwrite(bad, path, SILVER_PARTITIONS)
+    return read_layer(spark, path, bad.schema, bad.columns)
+
+
 def run_silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
-    layout = RefreshLayout(run_folder(spark, "gold"))
+    layout = RefreshLayout(table_folder(spark, root, "silver_to_gold"))
     silver = bronze_to_silver(spark, Inputs(spark, root), layout.silver)
     gold = silver_to_gold(spark, silver, layout.gold)
-    preview_gold(gold)
+    for name, rows in preview_gold(gold).items():
+        logger.info("first rows of %s: %s", name, rows)
     return gold.neighborhood_month
 
 
 def run_publish_gold(spark: SparkSession, root: str) -> DataFrame:
-    layout = RefreshLayout(run_folder(spark, "publish"))
+    layout = RefreshLayout(table_folder(spark, root, "publish_gold"))
     silver = bronze_to_silver(spark, Inputs(spark, root), layout.silver)
     return publish_gold(spark, silver_to_gold(spark, silver, layout.gold), layout.published)
 
 
 def run_end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_pipeline(spark, Inputs(spark, root), RefreshLayout(run_folder(spark, "refresh")))
+    return refresh_pipeline(spark, Inputs(spark, root), RefreshLayout(table_folder(spark, root, "refresh")))
 
 
 def run_register_marts(spark: SparkSession, root: str) -> DataFrame:

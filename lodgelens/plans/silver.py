@@ -218,16 +218,6 @@ def run_conform_listings(spark: SparkSession, root: str) -> DataFrame:
     return conform_listings(current_rows(i.snapshots, i.manifest)).select(*CONFORMED_COLUMNS)
 
 
-def run_quarantine_bad_coordinates(spark: SparkSession, root: str) -> DataFrame:
-    i = Inputs(spark, root)
-    return quarantine_bad_coordinates(current_rows(i.snapshots, i.manifest))
-
-
-def run_listings_enriched(spark: SparkSession, root: str) -> DataFrame:
-    i = Inputs(spark, root)
-    return listings_enriched(i.snapshots, i.manifest, i.shapes, i.income)
-
-
 def run_tract_assignment(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return tract_assignment(i.snapshots, i.manifest, i.shapes)

@@ -18,7 +18,7 @@ from lodgelens.plans.gold import (HOST_FACT_COLUMNS, LISTING_FACT_COLUMNS, NB,
                                   NEIGHBORHOOD_FACT_COLUMNS, fact_host_summary, fact_listing_summary,
                                   fact_neighborhood_month)
 from lodgelens.plans.silver import SILVER_COLUMNS, listings_enriched
-from lodgelens.session import fingerprint, path_exists, run_folder
+from lodgelens.session import fingerprint, path_exists, run_folder, table_folder
 from lodgelens.sinks.writers import read_layer, run_concurrently, sink_full_overwrite
 from lodgelens.sources.tables import Inputs
 
@@ -95,12 +95,22 @@ def gold_of(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def run_fact_neighborhood_month(spark: SparkSession, root: str) -> DataFrame:
-    return fact_neighborhood_month(silver_of(spark, root))
+    """Write the neighbourhood fact by city and year, replacing the table of the run before."""
+    path = table_folder(spark, root, "fact_neighborhood_month")
+    sink_full_overwrite(fact_neighborhood_month(silver_of(spark, root)).repartition(*FACT_PARTITIONS),
+                        path, FACT_PARTITIONS)
+    return read_layer(spark, path, NEIGHBORHOOD_FACT_SCHEMA, NEIGHBORHOOD_FACT_COLUMNS)
 
 
 def run_fact_host_summary(spark: SparkSession, root: str) -> DataFrame:
-    return fact_host_summary(silver_of(spark, root))
+    """Write the host fact, replacing the table of the run before."""
+    path = table_folder(spark, root, "fact_host_summary")
+    sink_full_overwrite(fact_host_summary(silver_of(spark, root)), path)
+    return read_layer(spark, path, columns=HOST_FACT_COLUMNS)
 
 
 def run_fact_listing_summary(spark: SparkSession, root: str) -> DataFrame:
-    return fact_listing_summary(silver_of(spark, root))
+    """Write the listing fact by city and year, replacing the table of the run before."""
+    path = table_folder(spark, root, "fact_listing_summary")
+    sink_full_overwrite(fact_listing_summary(silver_of(spark, root)), path, FACT_PARTITIONS)
+    return read_layer(spark, path, LISTING_FACT_SCHEMA, LISTING_FACT_COLUMNS)

@@ -43,6 +43,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_folder(spark: SparkSession, root: str, job: str) -> str:
+    """The fixed folder where ``job`` keeps its tables for the inputs under ``root``.
+
+    A later run of the job finds and replaces the tables of the one before,
+    also from another application that names the same ``spark.checkpoint.dir``.
+    """
+    base = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_root(spark)
+    return f"{base.rstrip('/')}/tables/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}/{job}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asking Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm

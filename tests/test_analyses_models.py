@@ -179,13 +179,20 @@ def test_history_merge_closes_superseded_rows(spark):
                                    ("c", "2", d[0], None, "r", "n")], schema)
     later = spark.createDataFrame([("c", "1", d[2], "h2", "r", "n"), ("c", "1", d[3], "h1", "r", "n"),
                                    ("c", "2", d[3], None, "r", "n")], schema)
-    merged = merge_history(scd2_history(first), later)
-    full = scd2_history(first.unionByName(later))
+    both = first.unionByName(later)
+    merged = merge_history(scd2_history(first), both, later)
     rows = sorted(merged.collect(), key=repr)
-    assert rows == sorted(full.collect(), key=repr)
+    assert rows == sorted(scd2_history(both).collect(), key=repr)
     one = [(r.host_id, r.valid_from, r.valid_to, r.is_current) for r in rows if r.listing_id == "1"]
     assert sorted(one, key=repr) == sorted([("h1", d[0], d[2], False), ("h2", d[2], d[3], False),
                                             ("h1", d[3], None, True)], key=repr)
     assert [(r.valid_from, r.valid_to) for r in rows if r.listing_id == "2"] == [(d[0], None)]
-    again = merge_history(merged, later)
-    assert sorted(again.collect(), key=repr) == rows
+    assert sorted(merge_history(merged, both, later).collect(), key=repr) == rows
+
+    # Correcting a snapshot in the middle: the later one, with the old host, is current again.
+    old = spark.createDataFrame([("c", "3", x, "h1", "r", "n") for x in d[:3]], schema)
+    fix = spark.createDataFrame([("c", "3", d[1], "h2", "r", "n")], schema)
+    states = old.filter(old.snapshot_date != d[1]).unionByName(fix)
+    fixed = merge_history(scd2_history(old), states, fix).orderBy("valid_from").collect()
+    assert [(r.host_id, r.valid_from, r.valid_to) for r in fixed] == [
+        ("h1", d[0], d[1]), ("h2", d[1], d[2]), ("h1", d[2], None)]

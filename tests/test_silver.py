@@ -5,15 +5,16 @@ from pyspark.sql import types as T
 from lodgelens.functions.parsing import extract_tract_geoid, neighbourhood_key, parse_decimal, scrub_number
 from lodgelens.operators.spatial import (point_in_polygon_join, polygon_meets_box_expr,
                                          ring_edges_expr, tract_cells)
-from lodgelens.plans import silver
+from lodgelens.plans import pipeline, silver
 from lodgelens.sources import income, shapes
+from lodgelens.sources.tables import Inputs
 from tests.support import assert_same_rows
 
 CASES = [
     (silver.run_conform_listings, silver.CONFORM_LISTINGS_SQL),
-    (silver.run_quarantine_bad_coordinates, silver.QUARANTINE_BAD_COORDINATES_SQL),
+    (pipeline.run_quarantine_bad_coordinates, silver.QUARANTINE_BAD_COORDINATES_SQL),
     (silver.run_tract_assignment, silver.TRACT_ASSIGNMENT_SQL),
-    (silver.run_listings_enriched, silver.LISTINGS_ENRICHED_SQL),
+    (pipeline.run_listings_enriched, silver.LISTINGS_ENRICHED_SQL),
     (silver.run_city_bounding_boxes, silver.CITY_BOUNDING_BOXES_SQL),
     (silver.run_prune_tracts_to_city, silver.PRUNE_TRACTS_TO_CITY_SQL),
     (income.run_parse_tract_income, income.PARSE_TRACT_INCOME_SQL),
@@ -33,7 +34,7 @@ def test_matches_reference_on_odd_rows(spark, odd, job, sql):
 
 
 def test_quarantine_is_complement_of_silver(spark, sf001):
-    from lodgelens.sources.tables import Inputs, current_rows
+    from lodgelens.sources.tables import current_rows
     i = Inputs(spark, sf001)
     rows = current_rows(i.snapshots, i.manifest)
     bad = silver.quarantine_bad_coordinates(rows).count()
@@ -184,7 +185,6 @@ def test_make_point(spark):
 
 @pytest.mark.parametrize("cell_size", [1.0 / 8, 1.0 / 256])
 def test_assignment_does_not_depend_on_cell_size(spark, sf0001, cell_size):
-    from lodgelens.sources.tables import Inputs
     i = Inputs(spark, sf0001)
     base = silver.tract_assignment(i.snapshots, i.manifest, i.shapes)
     other = silver.tract_assignment(i.snapshots, i.manifest, i.shapes, cell_size=cell_size)
@@ -192,7 +192,8 @@ def test_assignment_does_not_depend_on_cell_size(spark, sf0001, cell_size):
 
 
 def test_silver_plan_runs_no_python(spark, sf001):
-    plan = silver.run_listings_enriched(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    i = Inputs(spark, sf001)
+    plan = silver.listings_enriched(i.snapshots, i.manifest, i.shapes, i.income)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan
 
 
@@ -278,7 +279,6 @@ def test_broadcast_only_below_the_bound(spark):
 
 
 def test_silver_prunes_cells_when_too_large_to_broadcast(spark, sf001):
-    from lodgelens.sources.tables import Inputs
     i = Inputs(spark, sf001)
     # A bound of 1000 cell rows forces the pruned rebuild; a bound of 1 forces the shuffled join.
     for bound in (1000, 1):
@@ -287,7 +287,6 @@ def test_silver_prunes_cells_when_too_large_to_broadcast(spark, sf001):
 
 
 def test_tract_assignment_prunes_cells_when_too_large(spark, sf001):
-    from lodgelens.sources.tables import Inputs
     i = Inputs(spark, sf001)
     out = silver.tract_assignment(i.snapshots, i.manifest, i.shapes, cell_broadcast_rows=1000)
     assert_same_rows(out, sf001, silver.TRACT_ASSIGNMENT_SQL)

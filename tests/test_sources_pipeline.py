@@ -31,7 +31,7 @@ def files(spark):
 
 def test_scan_listing_csv(spark, files):
     rows = {(r.file_id, r.record_no): r for r in csv_files.scan_listing_csv(files).collect()}
-    assert set(rows) == {(1, 1), (1, 2), (2, 1), (2, 2)}
+    assert set(rows) == {(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)}
     r = rows[(1, 1)]
     assert (r.id, r.name, r.description) == ("1", 'Cosy, quiet "loft"', "line one\r\nline two")
     assert r.host_name is None and r.amenities == '["Wifi"]' and r.license is None
@@ -40,7 +40,9 @@ def test_scan_listing_csv(spark, files):
     assert short.neighbourhood_cleansed == "New Town" and short.room_type is None and short.price is None
     drift = rows[(2, 1)]
     assert (drift.id, drift.name, drift.latitude, drift.calendar_updated) == ("7", None, "1.5", "today")
-    assert drift.listing_url is None and rows[(2, 2)].id == "8"
+    assert drift.listing_url is None and rows[(2, 3)].id == "8"
+    # A blank line is a record without values.
+    assert {v for k, v in rows[(2, 2)].asDict().items() if k in csv_files.SCAN_COLUMNS} == {None}
 
 
 def test_header_drift_report(spark, files):
@@ -48,7 +50,7 @@ def test_header_drift_report(spark, files):
     std = got[tuple(csv_files.STANDARD_COLUMNS)]
     assert (std.files, std.records, std.missing, std.extra) == (1, 2, [], [])
     other = got[("id", "name", "latitude", "longitude", "calendar_updated", "surprise")]
-    assert other.records == 2 and other.extra == ["calendar_updated", "surprise"]
+    assert other.records == 3 and other.extra == ["calendar_updated", "surprise"]
     assert "listing_url" in other.missing and other.missing == sorted(other.missing)
 
 
@@ -72,8 +74,46 @@ def test_bronze_to_silver_is_idempotent_and_dynamic(spark, sf001, tmp_path):
     assert bad == len(rows)
 
 
+def test_raw_files_with_differing_headers_reach_silver(spark, sf0001, tmp_path):
+    # Made-up files: one snapshot in two layouts, its second file delivered twice, and one snapshot not listed.
+    one, two = (f"city=alpha/snapshot_date=2025-03-02/listings-0000{n}.csv.gz" for n in (1, 2))
+    early, late = dt.datetime(2025, 3, 3), dt.datetime(2025, 3, 4)
+    files = [(1, one, early, "id,latitude,longitude,neighbourhood_cleansed\n1,0.5,0.5, Old Town\n2,95,0.5,x\n\n"),
+             (2, two, early, "longitude,id,latitude,calendar_updated\n0.5,3,0.5,today\n"),
+             (3, two, late, "longitude,id,latitude,calendar_updated\n7.5,4,0.5,today\n"),
+             (4, "city=beta/snapshot_date=2025-03-02/listings-00001.csv.gz", early, "id,latitude,longitude\n5,1,1\n")]
+    tables = {
+        "listing_files": (files, "file_id bigint, path string, delivered_at timestamp, content string"),
+        "snapshot_manifest": ([("alpha", dt.date(2025, 3, 2), "layer", 2025)],
+                              "city string, snapshot_date date, tract_layer string, tract_vintage int"),
+        "tract_income": ([("1400000US00000000001", "52,000", "alpha")],
+                         "GEO_ID string, B19013_001E string, city string"),
+    }
+    square = {"layer": "layer", "vintage": 2025, "record_no": 1, "GEOID": "00000000001",
+              "rings": [[(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0), (0.0, 0.0)]]}
+    shapes = Inputs(spark, sf0001).shapes.schema
+    tables["tract_shapes"] = ([tuple(square.get(c) for c in shapes.names)], shapes)
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    for _ in range(2):  # the second run replaces the table of the first
+        rows = {r.listing_id: r for r in pipeline.run_raw_files_to_silver(spark, str(tmp_path)).collect()}
+        assert set(rows) == {"1", "4"}
+    assert (rows["1"].neighbourhood_key, rows["1"].tract_geoid, rows["1"].median_income) == (
+        "old town", "00000000001", 52000.0)
+    assert rows["4"].tract_geoid is None
+
+
+def test_partition_of_an_earlier_run_is_kept_but_not_returned(spark, sf0001, tmp_path):
+    inputs, target = Inputs(spark, sf0001), str(tmp_path / "silver")
+    before = pipeline.bronze_to_silver(spark, inputs, target).count()
+    broken = inputs.snapshots.withColumn("latitude", F.when(F.col("city") != "northport", F.col("latitude")))
+    again = pipeline.bronze_to_silver(spark, inputs, target, snapshots=broken)
+    assert again.filter("city = 'northport'").count() == 0 < again.count()
+    assert read_silver(spark, target).count() == before
+
+
 def test_overwrite_modes(spark, sf001, tmp_path):
-    s = silver.run_listings_enriched(spark, sf001)
+    s = pipeline.run_listings_enriched(spark, sf001)
     got = {r.mode: (r.partitions, r.rows) for r in
            pipeline.partition_overwrite_modes(spark, s, str(tmp_path)).collect()}
     northport = s.filter(F.col("city") == "northport")
