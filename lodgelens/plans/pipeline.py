@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgelens.operators.joins import broadcast_if_small
 from lodgelens.operators.spatial import DEFAULT_CELL_SIZE
@@ -51,19 +52,20 @@ PUBLISHED_NAMES = {
 
 def bronze_to_silver(spark: SparkSession, inputs: Inputs, silver_path: str,
                      quarantine_path: str | None = None, cell_size: float = DEFAULT_CELL_SIZE,
-                     snapshots: DataFrame | None = None) -> DataFrame:
+                     snapshots: DataFrame | None = None, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Write silver by (city, snapshot_date), replacing only the partitions produced.
 
     Rows failing coordinate validation are written beside it when
     ``quarantine_path`` is given.  ``snapshots`` are the raw rows, by default
-    the ``listing_snapshots`` table.  Returns the rows this run wrote, read
-    back: a partition that an earlier run left and this one did not produce
+    the ``listing_snapshots`` table; their text columns ``extra_columns``
+    follow the silver columns.  Returns the rows this run wrote, read back: a partition that an earlier run left and this one did not produce
     stays in the table but is not returned.  Re-running, or running again
     after a stop, leaves the same table: each partition is swapped in at commit.
     """
     if snapshots is None:
         snapshots = inputs.snapshots
-    silver = listings_enriched(snapshots, inputs.manifest, inputs.shapes, inputs.income, cell_size)
+    silver = listings_enriched(snapshots, inputs.manifest, inputs.shapes, inputs.income, cell_size,
+                               extra_columns)
     # Every valid row reaches silver, so the partitions follow from a narrow scan.
     narrow = current_rows(snapshots, inputs.manifest).select(*SILVER_PARTITIONS, "id", "latitude", "longitude")
     produced = broadcast_if_small(valid_listing_rows(narrow).select(*SILVER_PARTITIONS).distinct())
@@ -72,8 +74,10 @@ def bronze_to_silver(spark: SparkSession, inputs: Inputs, silver_path: str,
         bad = quarantine_bad_coordinates(current_rows(snapshots, inputs.manifest))
         writes.append(lambda: sink_dynamic_overwrite(bad, quarantine_path, SILVER_PARTITIONS))
     run_concurrently(writes)
-    written = read_layer(spark, silver_path, SILVER_SCHEMA, SILVER_COLUMNS)
-    return written.join(produced, list(SILVER_PARTITIONS), "left_semi").select(*SILVER_COLUMNS)
+    columns = (*SILVER_COLUMNS, *extra_columns)
+    schema = T.StructType([*SILVER_SCHEMA, *[T.StructField(c, T.StringType()) for c in extra_columns]])
+    written = read_layer(spark, silver_path, schema, columns)
+    return written.join(produced, list(SILVER_PARTITIONS), "left_semi").select(*columns)
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -289,8 +293,10 @@ def run_listings_enriched(spark: SparkSession, root: str) -> DataFrame:
 def run_raw_files_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows straight from the delivered CSV files, whatever their header layouts."""
     inputs = Inputs(spark, root)
-    return bronze_to_silver(spark, inputs, table_folder(spark, root, "raw_files_to_silver"),
-                            snapshots=snapshots_from_files(inputs.files))
+    silver = bronze_to_silver(spark, inputs, table_folder(spark, root, "raw_files_to_silver"),
+                              snapshots=snapshots_from_files(inputs.files), extra_columns=("calendar_updated",))
+    after = SILVER_COLUMNS.index("license") + 1  # the columns of the files stay together
+    return silver.select(*SILVER_COLUMNS[:after], "calendar_updated", *SILVER_COLUMNS[after:])
 
 
 def run_quarantine_bad_coordinates(spark: SparkSession, root: str) -> DataFrame:

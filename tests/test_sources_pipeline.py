@@ -101,6 +101,7 @@ def test_raw_files_with_differing_headers_reach_silver(spark, sf0001, tmp_path):
     assert (rows["1"].neighbourhood_key, rows["1"].tract_geoid, rows["1"].median_income) == (
         "old town", "00000000001", 52000.0)
     assert rows["4"].tract_geoid is None
+    assert (rows["1"].calendar_updated, rows["4"].calendar_updated) == (None, "today")
 
 
 def test_partition_of_an_earlier_run_is_kept_but_not_returned(spark, sf0001, tmp_path):
