@@ -4,8 +4,13 @@ The model is a trie of byte contexts with the counts of what followed them in
 the training documents.  A byte is coded in the longest context known; if it
 never followed that context, an escape is coded and the next shorter context
 tried, without the bytes that the longer one has ruled out (symbol
-exclusion).  Half a count of every byte kept after the context, and the counts
-of those too rare to keep, pay for the escape.
+exclusion).  Half a count of every byte known after the context pays for the
+escape.
+
+All counts are kept, however rare, so the model grows with its training
+texts.  Every task knows only the most frequent bytes in context.  The others
+are dealt out by their nearest context bytes, together with the counts that
+decide them: contexts that differ only further back share a part of the trie.
 
 Texts are scored as their lower-case words joined by single spaces, and an
 end mark, so that scores compare with those of a plain word-frequency model,
@@ -20,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.llm.common import fold, read_table, slices, stored, text_bytes, with_workers
@@ -28,10 +33,17 @@ from lodgelens.llm.passage_dedup import word_hashes
 
 ORDER = 5
 HELD_OUT = 1
-MAX_NODES = 1 << 22  # of each order that the trie keeps: those with at least this share of all bytes
+ROOTS = 3  # orders below this are few enough for every task
+MAX_NODES = 1 << 22  # bytes in context that every task knows: those with at least this share of all bytes
 MAX_FREQUENT = 50_000  # words that every task knows; no other word is a hot key
 _BLOCK = 1 << 20
 _END = b"\n"
+_NODES_PER_PART = 1 << 21
+# Rows that are dealt out, in the order in which a part needs them.
+_PAIR, _WORD, _TEXT, _RARE_PAIRS, _RARE_WORDS = range(5)
+_DEALT = {"part": "int", "kind": "int", "key": "long", "n": "long", "rows": "binary", "keys": "binary", "doc_id": "",
+          "n_tokens": "long", "base": "double", "score": "double"}
+_SCORED = {"row": "long", "doc_id": "", "n_tokens": "long", "n_known": "long", "base": "double", "score": "double"}
 
 
 def _mask(order: int) -> int:
@@ -68,10 +80,21 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == wanted
 
 
+def _part(pair: np.ndarray | Column, parts: int) -> np.ndarray | Column:
+    """Where a byte in context belongs: equal for all that share the nearest ``ROOTS`` context bytes."""
+    return (pair % (1 << 8 * (ROOTS + 1)) - pair % 256) * 1_000_000_007 % ((1 << 31) - 1) % parts
+
+
+def _shortened(pairs: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted pairs of a lower order, with their counts."""
+    kept, back = np.unique(pairs & np.uint64(_mask(order)), return_inverse=True)
+    return kept, np.bincount(back, counts, len(kept))
+
+
 @dataclass
 class Trie:
-    """Counts by order: continuations seen, and for each context their sum and number, the
-    mass they rule out in the next shorter context, and the count of continuations not kept."""
+    """Counts by order: continuations seen, and for each context their sum and number, and the
+    mass they rule out in the next shorter context."""
 
     pairs: list[np.ndarray]
     counts: list[np.ndarray]
@@ -79,28 +102,20 @@ class Trie:
     total: list[np.ndarray]
     distinct: list[np.ndarray]
     ruled_out: list[np.ndarray]
-    lost: list[np.ndarray]
 
     @classmethod
-    def build(cls, tables: list[tuple[np.ndarray, np.ndarray]], size: float) -> Trie:
-        """From ``(pairs, counts)`` of each order, counted over ``size`` bytes."""
-        trie = cls([], [], [], [], [], [], [])
+    def build(cls, tables: list[tuple[np.ndarray, np.ndarray]]) -> Trie:
+        """From sorted ``(pairs, counts)`` of each order."""
+        trie = cls([], [], [], [], [], [])
         for order, (pairs, counts) in enumerate(tables):
-            by_key = np.argsort(pairs)
-            pairs, counts = pairs[by_key], counts[by_key].astype(float)
             known, first = np.unique(pairs >> np.uint64(8), return_index=True)
             shorter = np.zeros(len(pairs))
-            if order:
-                at, _ = _find(trie.pairs[-1], pairs & np.uint64(_mask(order - 1)))
-                shorter = trie.counts[-1][at]
+            if order and len(pairs):
+                shorter = trie.counts[-1][_find(trie.pairs[-1], pairs & np.uint64(_mask(order - 1)))[0]]
             add = np.add.reduceat if len(first) else lambda values, _: values
-            kept = add(counts, first)
-            # A context occurs as often as its own last byte was counted after the bytes before.
-            occurs = trie.counts[-1][_find(trie.pairs[-1], known)[0]] if order else size
-            for to, column in zip((trie.pairs, trie.counts, trie.known, trie.total, trie.distinct, trie.ruled_out,
-                                   trie.lost),
-                                  (pairs, counts, known, kept, add(np.ones(len(pairs)), first), add(shorter, first),
-                                   np.maximum(occurs - kept, 0))):
+            for to, column in zip((trie.pairs, trie.counts, trie.known, trie.total, trie.distinct, trie.ruled_out),
+                                  (pairs, counts, known, add(counts, first), add(np.ones(len(pairs)), first),
+                                   add(shorter, first))):
                 to.append(column)
         return trie
 
@@ -115,9 +130,9 @@ class Trie:
             pair, seen = _find(self.pairs[order], here)
             if not len(self.known[order]):
                 continue
-            # What is left to the bytes not ruled out: those kept here, and an escape.
-            escape = (self.distinct[order][at] - number[left]) / 2 + self.lost[order][at]
-            total = self.total[order][at] - mass[left] + self.lost[order][at]
+            # What is left to the bytes not ruled out: those known here, and an escape.
+            escape = (self.distinct[order][at] - number[left]) / 2
+            total = self.total[order][at] - mass[left]
             seen &= known
             share = np.where(seen, self.counts[order][pair] - 0.5, escape) / np.maximum(total, 0.5)
             logs[left] += np.log10(np.where(known & (escape > 0), share, 1))
@@ -128,27 +143,68 @@ class Trie:
         return logs
 
 
-def train_trie(docs: DataFrame, text: str = "text") -> Trie:
-    """Count what follows each context in all texts, and keep the nodes frequent enough.
+def _columns(table: pa.Table | pa.RecordBatch, key: str) -> tuple[np.ndarray, np.ndarray]:
+    return (table.column(key).to_numpy().astype(np.int64).view(np.uint64), table.column("n").to_numpy().astype(float))
 
-    A node of any order stays if it has at least one in ``MAX_NODES`` of all
-    bytes, so the trie's size has a bound that does not grow with the corpus.
-    """
+
+def context_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``(pair, n)``: how often each byte follows each context of the highest order in all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             for _, keys, real in contexts(*coded_bytes(text_bytes(batch, "text"))):
                 found, n = np.unique(keys[real], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["pair", "n"])
 
-    longest = stored(with_workers(docs).select(F.col(text).alias("text")).mapInArrow(count, "pair long, n long")
-                     .groupBy("pair").agg(F.sum("n").alias("n")))
-    size = longest.agg(F.sum("n")).first()[0] or 0
-    tables = []
-    for order in range(ORDER + 1):
-        nodes = (longest.groupBy(F.col("pair").bitwiseAND(F.lit(_mask(order))).alias("pair"))
-                 .agg(F.sum("n").alias("n")).filter(F.col("n") >= size / MAX_NODES).toArrow())
-        tables.append(tuple(nodes.column(c).to_numpy().astype(t) for c, t in (("pair", np.uint64), ("n", float))))
-    return Trie.build(tables, size)
+    return (with_workers(docs).select(F.col(text).alias("text")).mapInArrow(count, "pair long, n long")
+            .groupBy("pair").agg(F.sum("n").alias("n")))
+
+
+def train_trie(docs: DataFrame, text: str = "text") -> Trie:
+    """The whole trie of all texts in one place, for texts that are few."""
+    counted = _columns(context_counts(docs, text).toArrow(), "pair")
+    return Trie.build([_shortened(*counted, order) for order in range(ORDER + 1)])
+
+
+def _frequent_pairs(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted bytes in context that occur at least so often, and their log10 probability."""
+    pairs, n = _columns(counts.filter(F.col("n") >= least).toArrow(), "pair")
+    # A context occurs at least as often as any byte after it.
+    known, total = _columns(counts.groupBy(F.shiftright("pair", 8).alias("context")).agg(F.sum("n").alias("n"))
+                            .filter(F.col("n") >= least).toArrow(), "context")
+    by_pair, by_context = np.argsort(pairs), np.argsort(known)
+    pairs, n = pairs[by_pair], n[by_pair]
+    at, _ = _find(known[by_context], pairs >> np.uint64(8))
+    return pairs, np.log10((n - 0.5) / total[by_context][at]) if len(pairs) else n
+
+
+def _filled(fields: dict[str, str], id_type: pa.DataType, **columns) -> pa.RecordBatch:
+    """A batch with all ``fields``; those not given are NULL, and a single number stands in every row."""
+    types = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "binary": pa.binary(), "": id_type}
+    size = max(len(c) for c in columns.values() if not isinstance(c, int))
+    arrays = []
+    for name, kind in fields.items():
+        column = columns.get(name)
+        if isinstance(column, int):
+            column = np.full(size, column)
+        if isinstance(column, np.ndarray):
+            column = pa.array(column).cast(types[kind], safe=False)
+        arrays.append(pa.nulls(size, types[kind]) if column is None else column)
+    return pa.RecordBatch.from_arrays(arrays, list(fields))
+
+
+def _packed(parts: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """For each part all its row numbers and keys, as bytes."""
+    by_part = np.argsort(parts.astype(np.int32), kind="stable")
+    part, first = np.unique(parts[by_part], return_index=True)
+    ends = pa.py_buffer((np.append(first, len(parts)) * 8).astype(np.int32))
+    rows, keys = (pa.Array.from_buffers(pa.binary(), len(part), [None, ends, pa.py_buffer(v[by_part])])
+                  for v in (rows, keys))
+    return {"part": part, "rows": rows, "keys": keys}
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    rows, keys = (b"".join(batch.column(c).to_pylist()) for c in ("rows", "keys"))
+    return np.frombuffer(rows, np.int64), np.frombuffer(keys, np.uint64)
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -170,58 +226,107 @@ def score_documents(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id"
     ``n_known`` (of these, seen in training), ``train_tokens``,
     ``base_score`` (words drawn independently, with half a count added to
     every word) and ``score`` (the trie).  A NULL or empty text is just an
-    end.  Frequent words are scored where the text is; the others meet their
-    counts in a join, in which none of them is frequent enough to be hot.
+    end.  Frequent words and bytes in context are scored where the text is;
+    the others meet their counts in the part they are dealt to, in which none
+    of them is frequent enough to be hot.
     """
-    trie = train_trie(training, text)
+    spark = docs.sparkSession
+    pairs = stored(context_counts(training, text))
+    size, nodes = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    roots = _columns(pairs.groupBy(F.col("pair").bitwiseAND(F.lit(_mask(ROOTS - 1))).alias("pair"))
+                     .agg(F.sum("n").alias("n")).toArrow(), "pair")
     vocabulary = stored(word_counts(training, text))
     ends = training.count()
     words, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     tokens = words + ends
     scale = np.log10(tokens + 0.5 * (distinct + 2))  # the end is one more word, and V + 1 counts are added
-    frequent = vocabulary.filter(F.col("n") >= max(words / MAX_FREQUENT, 1)).toArrow()
-    hashes = frequent.column("h").to_numpy().view(np.uint64)
+    common_pair, common_word = size / MAX_NODES, max(words / MAX_FREQUENT, 1)
+    hashes, n = _columns(vocabulary.filter(F.col("n") >= common_word).toArrow(), "h")
     by_hash = np.argsort(hashes)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (trie, hashes[by_hash], np.log10(frequent.column("n").to_numpy()[by_hash] + 0.5) - scale))
+    shared = spark.sparkContext.broadcast(
+        (*_frequent_pairs(pairs, common_pair), hashes[by_hash], np.log10(n[by_hash] + 0.5) - scale))
+    shared_roots = spark.sparkContext.broadcast(roots)
     end_score = float(np.log10(ends + 0.5) - scale)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), nodes // _NODES_PER_PART)
+
+    id_type = docs.schema[doc_id].dataType.simpleString()
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, known, logs = shared.value
+        pairs, pair_logs, known, logs = shared.value
         for batch in (part for whole in batches for part in slices(whole, "text")):
             data, begins = coded_bytes(text_bytes(batch, "text"))
-            sums = np.zeros(len(batch))
+            ids, row, sums = batch.column("doc_id"), batch.column("row").to_numpy(), np.zeros(len(batch))
             for start, keys, real in contexts(data, begins):
-                found, back = np.unique(keys[real], return_inverse=True)
+                keys = keys[real]
+                found, back = np.unique(keys, return_inverse=True)
                 owner = np.searchsorted(begins, start + np.flatnonzero(real), "right") - 1
-                sums += np.bincount(owner, trie.log10_probability(found)[back], len(batch))
+                at, common = _find(pairs, found)
+                if len(pairs):
+                    sums += np.bincount(owner, np.where(common, pair_logs[at], 0)[back], len(batch))
+                rare = ~common[back]
+                yield _filled(_DEALT, ids.type, kind=_RARE_PAIRS, **_packed(
+                    _part(keys[rare].view(np.int64), parts), row[owner[rare]], keys[rare]))
             words, bounds = word_hashes(pc.ascii_lower(batch.column("text")))
             owner = np.repeat(np.arange(len(batch)), np.diff(bounds))
             at, common = _find(known, words)
             base = np.bincount(owner[common], logs[at[common]] if len(logs) else None, len(batch)) + end_score
             n_known = np.bincount(owner[common], minlength=len(batch)) + (ends > 0)
-            row = batch.column("row")
-            # One row for each text, then one for each rarer word, which has only the text's row number.
-            rare, none = owner[~common], lambda kind: pa.nulls(int((~common).sum()), kind)
-            texts = [row, row, batch.column("doc_id"), pa.array(np.diff(bounds) + 1), pa.array(n_known.astype(np.int64)),
-                     pa.array(base), pa.array(sums)]
-            yield pa.RecordBatch.from_arrays(texts, names)
-            yield pa.RecordBatch.from_arrays(
-                [row.take(pa.array(rare)), pa.array(words[~common].view(np.int64)),
-                 *(none(column.type) for column in texts[2:])], names)
-
-    names = ["row", "h", "doc_id", "n_tokens", "n_known", "base", "score"]
-    id_type = docs.schema[doc_id].dataType.simpleString()
+            yield _filled(_DEALT, ids.type, kind=_RARE_WORDS, **_packed(
+                words[~common].view(np.int64) % parts, row[owner[~common]], words[~common]))
+            yield _filled(_DEALT, ids.type, kind=_TEXT, part=row % parts, key=row, n=n_known, doc_id=ids,
+                          n_tokens=np.diff(bounds) + 1, base=base, score=sums)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {_PAIR: [(np.empty(0, np.uint64), np.empty(0))], _WORD: [(np.empty(0, np.uint64), np.empty(0))]}
+        trie = vocabulary = None
+        for batch in batches:
+            kinds = batch.column("kind").to_numpy()
+            for kind in np.unique(kinds):
+                rows = batch.filter(pa.array(kinds == kind))
+                ids = rows.column("doc_id")
+                if kind in counts:
+                    counts[kind].append(_columns(rows, "key"))
+                elif kind == _TEXT:
+                    yield _filled(_SCORED, ids.type, row=rows.column("key"), n_known=rows.column("n"), doc_id=ids,
+                                  **{c: rows.column(c) for c in ("n_tokens", "base", "score")})
+                else:
+                    owner, keys = _unpacked(rows)
+                    row, owner = np.unique(owner, return_inverse=True)
+                    keys, back = np.unique(keys, return_inverse=True)
+                    if kind == _RARE_PAIRS:
+                        if trie is None:
+                            here = [np.concatenate(c) for c in zip(*counts.pop(_PAIR))]
+                            trie = Trie.build([_shortened(*(shared_roots.value if order < ROOTS else here), order)
+                                               for order in range(ORDER + 1)])
+                        yield _filled(_SCORED, ids.type, row=row, n_known=np.zeros(len(row), np.int64),
+                                      base=np.zeros(len(row)),
+                                      score=np.bincount(owner, trie.log10_probability(keys)[back], len(row)))
+                    else:
+                        if vocabulary is None:
+                            hashes, n = (np.concatenate(c) for c in zip(*counts.pop(_WORD)))
+                            by_hash = np.argsort(hashes)
+                            vocabulary = hashes[by_hash], n[by_hash]
+                        at, seen = _find(vocabulary[0], keys)
+                        n = np.where(seen, vocabulary[1][at], 0) if len(vocabulary[0]) else np.zeros(len(keys))
+                        yield _filled(_SCORED, ids.type, row=row, n_known=np.bincount(owner, seen[back], len(row)),
+                                      base=np.bincount(owner, (np.log10(n + 0.5) - scale)[back], len(row)),
+                                      score=np.zeros(len(row)))
+
+    def schema(fields: dict[str, str]) -> str:
+        return ", ".join(f"{name} {kind or id_type}" for name, kind in fields.items())
+
     rows = with_workers(docs).select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                                      F.col(text).alias("text"))
-    found = rows.mapInArrow(compute, f"row long, h long, doc_id {id_type}, n_tokens long, n_known long, base double, "
-                                     "score double").join(vocabulary, "h", "left")
-    whole = F.col("n_tokens").isNotNull()
-    rare_base = F.log10(F.coalesce("n", F.lit(0)) + 0.5) - F.lit(float(scale))
+    dealt = rows.mapInArrow(compute, schema(_DEALT))
+    for kind, table, key, part in ((_PAIR, pairs, "pair", _part(F.col("pair"), parts)),
+                                   (_WORD, vocabulary, "h", F.pmod("h", F.lit(parts)))):
+        dealt = dealt.unionByName(table.select(part.cast("int").alias("part"), F.lit(kind).alias("kind"),
+                                               F.col(key).alias("key"), "n"), allowMissingColumns=True)
+    found = (dealt.repartitionById(parts, F.col("part")).sortWithinPartitions("kind")
+             .mapInArrow(look_up, schema(_SCORED)))
     return (found.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-        F.sum(F.when(whole, F.col("n_known")).otherwise(F.col("n").isNotNull().cast("long"))).alias("n_known"),
-        F.sum(F.when(whole, F.col("base")).otherwise(rare_base)).alias("base_score"), F.max("score").alias("score"))
+        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+        F.sum("base").alias("base_score"), F.sum("score").alias("score"))
         .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"))
 
 

@@ -6,10 +6,11 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from lodgelens.llm import lm_scoring
 from lodgelens.llm.common import fold
 from lodgelens.llm.fingerprints import run_edit_robustness
 from lodgelens.llm.html_text import decode, extract_text, features, parse, train
-from lodgelens.llm.lm_scoring import score_documents, train_trie
+from lodgelens.llm.lm_scoring import coded_bytes, contexts, score_documents, train_trie
 from lodgelens.llm.quality import isotonic, score_quality
 from lodgelens.llm.sentencepiece_codec import MODEL_FILE, PieceCodec, encode_documents
 from lodgelens.llm.sharding import permute, shuffle_into_shards, unpermute
@@ -61,6 +62,17 @@ def test_language_scores(spark, documents):
     assert rows[3].n_known == 1 and rows[3].train_tokens == 8 and rows[2].n_tokens == 1
 
 
+def test_rare_contexts_count_as_much_as_frequent_ones(spark, documents, monkeypatch):
+    docs = documents(["the cat sat on the mat", "the dog sat on a log", "a cat and a dog", None, "the zebra sat"])
+    training = docs.filter("doc_id < 4")
+    trie = train_trie(training)
+    monkeypatch.setattr(lm_scoring, "MAX_NODES", 20)  # most bytes in context are now too rare for every task
+    for row in score_documents(docs, training).join(docs, "doc_id").collect():
+        data, begins = coded_bytes([(row.text or "").encode()])
+        want = sum(trie.log10_probability(keys[real]).sum() for _, keys, real in contexts(data, begins))
+        assert np.isclose(row.score, want)
+
+
 def test_encoding_equals_the_library(spark, documents):
     codec = PieceCodec(open(MODEL_PATH, "rb").read(), max_cached=50)
     draw = random.Random(3)
