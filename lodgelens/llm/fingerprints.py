@@ -8,6 +8,11 @@ keep a random share of the band, and each gives a hash of its own.  Shares
 go from large to small, since only small lexicons have few enough terms in
 a long document to escape its changes.
 
+Document frequency is counted over distinct texts, so copies do not make the
+words of their text frequent.  Near copies are distinct, and a large group of
+them does lift its words above the band.  A text whose frequent terms mostly
+lie above the band therefore uses those as well.
+
 A document's distinct terms in a lexicon are combined by exclusive or of
 their hashes, which no order of the terms can change, just like hashing them
 sorted.  Terms frequent enough for the band are few however many documents
@@ -21,7 +26,8 @@ from pyspark.sql import functions as F
 
 from lodgelens.llm.common import read_table, stored
 
-BAND = (0.0005, 0.1)  # of all documents
+BAND = (0.0005, 0.1)  # of all distinct texts
+LEAST_IN_BAND = 1 / 3  # of a text's frequent terms; ordinary texts have twice that share, and keep it when edited
 SHARES = (1 / 2, 1 / 6, 1 / 20, 1 / 60, 1 / 200, 1 / 600)  # of the band's terms
 LEXICONS_PER_SHARE = 8
 _LANES = 4  # 16-bit hashes in one long
@@ -35,16 +41,19 @@ def terms(text: Column) -> Column:
 
 
 def lexicons(docs: DataFrame, text: str = "text", band: tuple[float, float] = BAND) -> DataFrame:
-    """``(term, m0, m1, ...)``: terms in the band, with their hash in every lexicon that keeps them.
+    """``(term, common, m0, m1, ...)``: frequent terms, with their hash in every lexicon that keeps them.
+
+    ``common`` terms lie above the band, the others in it.
 
     Each ``m`` packs four lexicons of 16 bits.  A document has a bounded
     number of distinct words on average, so at most that number divided by
-    the band's lower end are in it.  Below 1 / lower end documents, every
-    term up to the upper end counts.
+    the band's lower end are kept.  Below 1 / lower end documents, every
+    term counts.
     """
-    rows = docs.count()
-    counts = docs.select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").count()
-    kept = counts.filter((F.col("count") >= band[0] * rows) & (F.col("count") <= max(band[1] * rows, 1)))
+    texts = docs.select(F.count_distinct(F.xxhash64(F.col(text)))).first()[0]
+    counts = (docs.select(F.col(text)).distinct().select(F.explode(terms(F.col(text))).alias("term"))
+              .groupBy("term").count())
+    kept = counts.filter(F.col("count") >= band[0] * texts)
     columns = []
     for word in range(_WORDS):
         lanes = F.lit(0).cast("long")
@@ -55,7 +64,7 @@ def lexicons(docs: DataFrame, text: str = "text", band: tuple[float, float] = BA
             hashed = F.when(draw.bitwiseAND(F.lit((1 << 32) - 1)) < share, F.shiftrightunsigned(draw, 48)).otherwise(0)
             lanes = lanes.bitwiseOR(F.shiftleft(hashed.cast("long"), 16 * lane))
         columns.append(lanes.alias(f"m{word}"))
-    return kept.select("term", *columns)
+    return kept.select("term", (F.col("count") > max(band[1] * texts, 1)).alias("common"), *columns)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -80,8 +89,8 @@ def likeness(a: Column, b: Column) -> Column:
 def fingerprint(rows: DataFrame, keys: list[str], texts: dict[str, str], lexicon: DataFrame) -> DataFrame:
     """``keys`` and, for each ``name: text column``, the fingerprint ``name``.
 
-    ``keys`` must tell all rows apart.  A text without any term of the band
-    is identified by a hash of the whole text instead.
+    ``keys`` must tell all rows apart.  A text without any frequent term in a
+    lexicon is identified by a hash of the whole text instead.
     """
     tagged = F.explode(F.array(*[
         F.struct(F.lit(i).alias("which"), F.xxhash64(F.coalesce(F.col(column), F.lit(""))).alias("whole"),
@@ -89,10 +98,16 @@ def fingerprint(rows: DataFrame, keys: list[str], texts: dict[str, str], lexicon
         for i, column in enumerate(texts.values())]))
     # Term 0 stands in every text and in no lexicon, so that texts without terms stay.
     nothing = lexicon.sparkSession.range(1).select(
-        F.lit(0).cast("long").alias("term"), *[F.lit(0).cast("long").alias(f"m{i}") for i in range(_WORDS)])
+        F.lit(0).cast("long").alias("term"), F.lit(None).cast("boolean").alias("common"), *[F.lit(0).cast("long").alias(f"m{i}") for i in range(_WORDS)])
     each = (rows.select(*keys, tagged.alias("t")).select(*keys, "t.which", "t.whole", F.explode("t.terms").alias("term"))
             .join(F.broadcast(lexicon.unionByName(nothing)), "term"))
-    summed = each.groupBy(*keys, "which", "whole").agg(*[F.bit_xor(f"m{i}").alias(f"m{i}") for i in range(_WORDS)])
+    both = each.groupBy(*keys, "which", "whole").agg(
+        F.avg(F.when(F.col("common"), 0).when(~F.col("common"), 1)).alias("in_band"),
+        *[F.bit_xor(f"m{i}").alias(f"all{i}") for i in range(_WORDS)],
+        *[F.bit_xor(F.when(F.col("common"), 0).otherwise(F.col(f"m{i}"))).alias(f"m{i}") for i in range(_WORDS)])
+    summed = both.select(*keys, "which", "whole", *[
+        F.when(F.col("in_band") < LEAST_IN_BAND, F.col(f"all{i}")).otherwise(F.col(f"m{i}")).alias(f"m{i}")
+        for i in range(_WORDS)])
     lanes = [F.lpad(F.hex(F.shiftrightunsigned(F.col(f"m{i}"), 16 * lane).bitwiseAND(F.lit(0xFFFF))), 4, "0")
              for i in range(_WORDS) for lane in range(_LANES)]
     empty = " and ".join(f"m{i} = 0" for i in range(_WORDS))

@@ -91,6 +91,20 @@ def test_fingerprints_tell_edits_from_neighbours(spark, sf0001):
     assert rows.groupBy("n_chars", "doc_id").count().filter("count > 1").count() == 0
 
 
+def test_fingerprints_of_large_groups_of_copies(spark, sf0001, tmp_path):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    text = docs.filter("length(text) > 2000").orderBy("doc_id").first().text
+    # The copies are made up for this test.
+    for name, copy in (("exact", F.lit(text)), ("near", F.concat(F.lit(f"{text} made-up-word-"), F.col("doc_id")))):
+        copied = F.col("doc_id") % 3 == 0  # a third of all rows
+        docs.withColumn("text", F.when(copied, copy).otherwise(F.col("text"))).write.parquet(
+            f"{tmp_path}/{name}/documents.parquet")
+        rows = run_edit_robustness(spark, f"{tmp_path}/{name}").groupBy(copied.alias("copied")).agg(
+            F.avg("near_edited"), F.avg("near_next"))
+        found = {r.copied: r[1:] for r in rows.collect()}
+        assert found[True][0] > 0.3 > 0.1 > found[True][1] and found[False][0] > 0.3 > 0.1 > found[False][1]
+
+
 # The page is made up for this test.
 PAGE = """<div id=wrap><div class="cookie-notice">We use cookies <button>OK</button></div><nav><a href=/>Home</a></nav>
 <div class="post-content"><h1>Salt &amp; light</h1><p>One two three
