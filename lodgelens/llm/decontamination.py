@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm.common import read_table, text_bytes, with_workers
+from lodgelens.llm.common import read_table, stored, text_bytes, with_workers
 
 WINDOW_WORDS = 10
 # ASCII letters and digits and everything beyond ASCII make up words.
@@ -57,7 +58,10 @@ def build_automaton(items: list[tuple[str | None, bytes | None]], window: int) -
 
 
 def scan(automaton: ahocorasick.Automaton, text: bytes | None) -> tuple[int, int, list[str], list[dict]]:
-    """Words, words hit, ids of the items found, and the hit stretches of the original text."""
+    """Words, words hit, ids of the items found, and the hit stretches of the original text.
+
+    A stretch goes from ``start`` to ``end`` of the text and from word ``first`` up to ``last``.
+    """
     words = words_of(text)
     padded = _padded(words)
     matches = list(automaton.iter(padded)) if words and len(automaton) else []
@@ -71,7 +75,8 @@ def scan(automaton: ahocorasick.Automaton, text: bytes | None) -> tuple[int, int
     hit = np.cumsum(change[:-1]) > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.view(np.int8), [0]])))
     places = [m.span() for m in _WORD.finditer(text.decode())]
-    spans = [{"start": places[a][0], "end": places[b - 1][1]} for a, b in edges.reshape(-1, 2)]
+    spans = [{"start": places[a][0], "end": places[b - 1][1], "first": a, "last": b}
+             for a, b in edges.reshape(-1, 2).tolist()]
     items = set().union(*(ids for _, (_, ids) in matches)) - {None}
     return len(words), int(hit.sum()), sorted(items), spans
 
@@ -89,20 +94,31 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str =
     exclusive).  A NULL text has no words.  An item with a NULL id counts in
     ``n_hit`` and ``spans`` but is not listed.
 
-    The benchmark is a fixed query set that every task holds.  Its size is
-    checked first; beyond ``max_benchmark_bytes`` this raises an error.
+    A task holds the whole benchmark if its texts have at most
+    ``max_benchmark_bytes``.  A larger one is dealt into parts of about half
+    that size; each part is searched for in all documents, and what the parts
+    find in a document is united.
     """
     items = benchmark.select(F.col(item_id).cast("string"), F.col(item_text).cast("binary")).distinct()
     size = items.agg(F.sum(F.length(items[1]))).first()[0] or 0
-    if size > max_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text, over the {max_benchmark_bytes} a task may "
-                         "hold; scan it in several parts")
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast([(r[0], bytes(r[1]) if r[1] is not None else None)
-                                           for r in items.collect()])
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    if size <= max_benchmark_bytes:
+        return _scanned(rows, items, window, ["start", "end"])
+    parts = 2 * size // max_benchmark_bytes + 1
+    numbered = stored(rows.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("doc_id"),
+                                  "text"))
+    part = F.pmod(F.xxhash64(*items.columns), F.lit(parts))
+    return _united([_scanned(numbered, items.filter(part == i), window, ["start", "end", "first", "last"])
+                    for i in range(parts)])
+
+
+def _scanned(docs: DataFrame, items: DataFrame, window: int, fields: list[str]) -> DataFrame:
+    """All documents searched for these items, with the given fields of each span."""
+    shared = docs.sparkSession.sparkContext.broadcast([(r[0], bytes(r[1]) if r[1] is not None else None)
+                                                       for r in items.collect()])
     key = shared._jbroadcast.id()
-    id_type = docs.schema[doc_id].dataType.simpleString()
-    kinds = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    kinds = pa.struct([(field, pa.int32()) for field in fields])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _SCANNERS:  # one automaton per Python worker
@@ -116,8 +132,35 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str =
                  pa.array(ids, pa.list_(pa.string())), pa.array(spans, pa.list_(kinds))],
                 ["doc_id", "n_words", "n_hit", "item_ids", "spans"])
 
-    rows = with_workers(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(compute, f"doc_id {id_type}, {RESULT}")
+    result = RESULT.replace("start:int,end:int", ",".join(f"{field}:int" for field in fields))
+    return with_workers(docs).mapInArrow(compute, f"doc_id {id_type}, {result}")
+
+
+def _united(found: list[DataFrame]) -> DataFrame:
+    """One row for each document from those of all parts; stretches that meet or overlap become one."""
+    each = reduce(DataFrame.unionAll, found).groupBy("doc_id.row").agg(
+        F.max("doc_id.doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans")).drop("row")
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        for batch in batches:
+            spans, n_hit = [], []
+            for sorted_spans in batch.column("spans").to_pylist():
+                kept = []
+                for span in sorted_spans:
+                    if not kept or span["first"] > kept[-1]["last"]:
+                        kept.append(span)
+                    elif span["last"] > kept[-1]["last"]:
+                        kept[-1].update(last=span["last"], end=span["end"])
+                spans.append(kept)
+                n_hit.append(sum(span["last"] - span["first"] for span in kept))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("n_words"), pa.array(n_hit, pa.int64()), batch.column("item_ids"),
+                 pa.array(spans, kinds)], ["doc_id", "n_words", "n_hit", "item_ids", "spans"])
+
+    return each.mapInArrow(unite, f"doc_id {each.schema['doc_id'].dataType.simpleString()}, {RESULT}")
 
 
 def run_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
