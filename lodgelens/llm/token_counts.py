@@ -171,7 +171,7 @@ class TokenCounter(dict):
             special.append(len(parts) - 1)
             # No word holds a space, and characters combine with nothing across one.
             chunks.append([chunk for part in parts for chunk in part.split(" ")])
-        new = list(set().union(*chunks).difference(self))
+        new = [chunk for chunk in set().union(*chunks) if chunk not in self]
         if new:
             self.learn(new)
         found = [n + sum(map(self.__getitem__, parts)) for n, parts in zip(special, chunks)]
