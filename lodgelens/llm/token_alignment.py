@@ -23,7 +23,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +39,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MAX_FREQUENT = 300_000  # pairs of ids that every task knows: those with at least this share of all links
 _MARK = 0xFFFF  # between the ids of the two sides
-_OTHER_SPACES = regex.compile(r"^ | $| \s|\s |▁")  # where a text isn't just words between single spaces
+_SLICE = 1_000_000  # bytes of text aligned at once
 _ALIGNERS: dict[int, "Aligner"] = {}
 
 
@@ -52,8 +51,7 @@ class ByteEncoder:
         if (config["normalizer"] or config["model"]["type"] != "BPE" or config["pre_tokenizer"]["type"] != "ByteLevel"
                 or config["pre_tokenizer"]["add_prefix_space"] or not config["pre_tokenizer"]["use_regex"]):
             raise ValueError("only byte-level BPE without normalising is supported")
-        self.library = Tokenizer.from_str(tokenizer_json)
-        self.library.encode_special_tokens = True
+        self.tokenizer_json, self.library = tokenizer_json, None
         byte_of = {letter: b for b, letter in enumerate(byte_letters())}
         special = {token["content"] for token in config["added_tokens"]}
         ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in config["model"]["vocab"].items()
@@ -70,6 +68,9 @@ class ByteEncoder:
     def encode(self, text: str) -> list[int]:
         if self.fast and PLAIN_TEXT.fullmatch(text):
             return self.fast.encode_ordinary(text)
+        if not self.library:
+            self.library = Tokenizer.from_str(self.tokenizer_json)
+            self.library.encode_special_tokens = True
         return self.library.encode(text, add_special_tokens=False).ids
 
 
@@ -93,7 +94,7 @@ def _joined(parts: pa.Array) -> np.ndarray:
 class Aligner:
     """Aligns texts, and remembers words with their ids and windows with their alignments."""
 
-    def __init__(self, tokenizer_json: str, model: bytes, max_cached: int = 400_000):
+    def __init__(self, tokenizer_json: str, model: bytes, max_cached: int = 250_000):
         self.first = ByteEncoder(tokenizer_json)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.tokens = self.first.tokens, piece_bytes(self.second)
@@ -104,49 +105,53 @@ class Aligner:
         self.by_word = not any(b" " in token.lstrip(b" ") for token in self.tokens[1])
         self.arrays = [pa.array(tokens, pa.binary()) for tokens in self.tokens]
         self.sizes = [np.fromiter(map(len, tokens), np.int64) for tokens in self.tokens]
+        self.lengths = [size.tolist() for size in self.sizes]
+        self.decimals = [str(i) for i in range(max(map(len, self.tokens)))]
         self.spaced = [np.array([t.startswith(b" ") for t in tokens]) for tokens in self.tokens]
         self.max_cached = max_cached
-        self.words: dict[str, tuple[bytes, bytes]] = {}
+        self.words: dict[str, tuple[bytes, bytes] | None] = {}  # None: not to be encoded apart
         self.windows: dict[bytes, int] = {}  # where the lists below have the alignment of a window
         self.groups: list[str] = []
         self.links: list[bytes] = []
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """Ids of each text on both sides, as 16-bit numbers."""
-        split = [text.split(" ") if self.by_word and not _OTHER_SPACES.search(text) else None for text in texts]
+        split = [text.split(" ") if self.by_word else [""] for text in texts]
         if len(self.words) > self.max_cached:
             self.words.clear()
-        new = [word for word in set().union(*filter(None, split)) if word not in self.words]
+        new = [word for word in set().union(*split) if word not in self.words]
         for word, ids in zip(new, self.second.encode(new, num_threads=1)):
-            self.words[word] = _pack(self.first.encode(" " + word)), _pack(ids)
+            # White space next to a space is split together with it.
+            apart = word and word == word.strip() and SPACE not in word
+            self.words[word] = (_pack(self.first.encode(" " + word)), _pack(ids)) if apart else None
         for text, words in zip(texts, split):
-            if words is None:
+            found = list(map(self.words.__getitem__, words))
+            if None in found:
                 yield _pack(self.first.encode(" " + text)), _pack(self.second.encode(text))
             else:
-                first, second = zip(*map(self.words.__getitem__, words))
+                first, second = zip(*found)
                 yield b"".join(first), b"".join(second)
 
     def align_window(self, window: bytes) -> int:
         """Align the ids of the first side with those behind the mark; both cover the same bytes."""
         ids = memoryview(window).cast("H").tolist()
         mark = ids.index(_MARK)
-        first_tokens, second_tokens = self.tokens
-        groups, links = "", array("I")
+        first_sizes, second_sizes = self.lengths
+        shown, groups, links = self.decimals, [], []
         begin = at = mark + 1  # begin: of the group among the second ids
         covered = end = 0  # bytes so far on both sides
-        group = ""
-        for i in ids[:mark]:
-            group += f",{i}" if group else str(i)
-            covered += len(first_tokens[i])
+        group = 0  # where the group begins among the first ids
+        for place, i in enumerate(ids[:mark], 1):
+            covered += first_sizes[i]
             while end < covered:
-                end += len(second_tokens[ids[at]])
+                end += second_sizes[ids[at]]
                 at += 1
             if end == covered:
-                groups += f"{group}|{','.join(map(str, ids[begin:at]))};"
+                groups += ",".join([shown[i] for i in ids[group:place]]), "|", ",".join([shown[i] for i in ids[begin:at]]), ";"
                 links.append(i << 16 | ids[at - 1])
-                begin, group = at, ""
-        self.groups.append(groups)
-        self.links.append(links.tobytes())
+                begin, group = at, place
+        self.groups.append("".join(groups))
+        self.links.append(array("I", links).tobytes())
         return len(self.links) - 1
 
     def align(self, texts: list[str]) -> list[tuple[int, int, memoryview | bytes, np.ndarray]]:
@@ -222,7 +227,7 @@ def align_documents(docs: DataFrame, tokenizer_file: str, model_file: str, doc_i
             _ALIGNERS.clear()
             _ALIGNERS[key] = Aligner(*shared.value)
         aligner = _ALIGNERS[key]
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", _SLICE)):
             n_a, n_b, groups, links = zip(*aligner.align([t or "" for t in batch.column("text").to_pylist()]))
             ends = pa.array(np.cumsum([0, *map(len, links)]), pa.int32())
             columns = [batch.column("doc_id"), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
