@@ -15,6 +15,7 @@ other.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -227,6 +228,7 @@ def align_documents(docs: DataFrame, tokenizer_file: str, model_file: str, doc_i
             _ALIGNERS.clear()
             _ALIGNERS[key] = Aligner(*shared.value)
         aligner = _ALIGNERS[key]
+        gc.disable()  # the caches hold many small objects without cycles
         for batch in (part for whole in batches for part in slices(whole, "text", _SLICE)):
             n_a, n_b, groups, links = zip(*aligner.align([t or "" for t in batch.column("text").to_pylist()]))
             ends = pa.array(np.cumsum([0, *map(len, links)]), pa.int32())
@@ -238,6 +240,7 @@ def align_documents(docs: DataFrame, tokenizer_file: str, model_file: str, doc_i
                 columns.append(pa.array([str(g, "ascii") for g in groups]))
                 names.append("groups")
             yield pa.RecordBatch.from_arrays(columns, names)
+        gc.enable()
 
     id_type = docs.schema[doc_id].dataType.simpleString()
     schema = f"doc_id {id_type}, n_a long, n_b long, links array<int>, groups_sha256 string"
@@ -295,6 +298,7 @@ def run_token_alignment(spark: SparkSession, root: str) -> DataFrame:
     aligned = spark.read.parquet(table)
     scores = score_alignments(aligned, link_counts(aligned))
     none = F.lit(0).cast("long")
-    return aligned.join(scores, "row", "left").select(
-        "doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"),
+    sized = aligned.withColumn("n_groups", F.size("links").cast("long")).drop("links")
+    return sized.join(scores, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups",
         *(F.coalesce(c, none).alias(c) for c in ("n_links", "n_best", "count_sum")), "groups_sha256")
