@@ -32,48 +32,65 @@ def with_date_parts(silver: DataFrame) -> DataFrame:
     return silver.withColumn("year", F.year("snapshot_date")).withColumn("month", F.month("snapshot_date"))
 
 
-def fact_neighborhood_month(silver: DataFrame) -> DataFrame:
-    """Distinct listings, summed reviews and means per neighbourhood and month.
+# Means of the neighbourhood fact, by the silver column they average.
+_MEANS = {"reviews_per_month": "avg_reviews_per_month", "availability_365": "avg_availability_365",
+          "estimated_occupancy_l365d": "avg_estimated_occupancy", "median_income": "median_income"}
+
 
-    ``median_income`` is the listing-weighted mean of tract medians.  The
-    distinct count is planned as a two-level aggregate keyed on the listing
-    too, so a very large neighbourhood is spread over many tasks.
+def listing_months(silver: DataFrame) -> DataFrame:
+    """Silver summed up per listing, host, neighbourhood and month.
+
+    The neighbourhood and host facts follow from these few narrow columns, so
+    a job that writes both stores them once instead of scanning silver for
+    every measure.
     """
     return (with_date_parts(silver)
-            .groupBy("city", NB, "year", "month")
-            .agg(F.count_distinct("listing_id").alias("listing_count"),
-                 F.sum("number_of_reviews").alias("review_count"),
-                 F.avg("reviews_per_month").alias("avg_reviews_per_month"),
-                 F.avg("availability_365").alias("avg_availability_365"),
-                 F.avg("estimated_occupancy_l365d").alias("avg_estimated_occupancy"),
-                 F.avg("median_income").alias("median_income"))
+            .groupBy("city", NB, "year", "month", "listing_id", "host_id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("number_of_reviews").alias("reviews"),
+                 *[F.sum(c).alias(f"{c}_sum") for c in _MEANS], *[F.count(c).alias(f"{c}_n") for c in _MEANS]))
+
+
+def neighborhood_months(months: DataFrame) -> DataFrame:
+    """The neighbourhood fact from :func:`listing_months`."""
+    return (months.groupBy("city", NB, "year", "month")
+            .agg(F.count_distinct("listing_id").alias("listing_count"), F.sum("reviews").alias("review_count"),
+                 *[F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_n")).alias(name) for c, name in _MEANS.items()])
             .select(*NEIGHBORHOOD_FACT_COLUMNS))
 
 
-def host_portfolio_sizes(silver: DataFrame) -> DataFrame:
+def fact_neighborhood_month(silver: DataFrame) -> DataFrame:
+    """Distinct listings, summed reviews and means per neighbourhood and month.
+
+    ``median_income`` is the listing-weighted mean of tract medians.  Rows are
+    first summed up per listing, so a very large neighbourhood is spread over
+    many tasks.
+    """
+    return neighborhood_months(listing_months(silver))
+
+
+def host_portfolio_sizes(months: DataFrame) -> DataFrame:
     """Distinct listings of every non-NULL host over all cities and snapshots."""
-    return (silver.filter(F.col("host_id").isNotNull())
+    return (months.filter(F.col("host_id").isNotNull())
             .groupBy("host_id").agg(F.count_distinct("listing_id").alias("host_size")))
 
 
-def fact_host_summary(silver: DataFrame) -> DataFrame:
-    """Hosts, listings, mean and largest host portfolio per neighbourhood.
+def host_summaries(months: DataFrame) -> DataFrame:
+    """The host fact from :func:`listing_months`.
 
-    The mean is over the neighbourhood's rows (one term per row).  Instead of
-    joining host sizes back onto every listing row, rows are first counted
-    per (city, neighbourhood, host); the join then carries one row per host
-    and neighbourhood, so a host holding a large share of all rows is not a
-    skewed join key, and the mean is the row-weighted mean of host sizes.
+    Instead of joining host sizes back onto every listing, rows are first
+    counted per (city, neighbourhood, host); the join then carries one row per
+    host and neighbourhood, so a host holding a large share of all rows is not
+    a skewed join key, and the mean is the row-weighted mean of host sizes.
     """
-    per_host = (silver.filter(F.col("host_id").isNotNull())
-                .groupBy("city", NB, "host_id").agg(F.count(F.lit(1)).alias("host_rows")))
-    sized = per_host.join(host_portfolio_sizes(silver), "host_id")
+    per_host = (months.filter(F.col("host_id").isNotNull())
+                .groupBy("city", NB, "host_id").agg(F.sum("rows").alias("host_rows")))
+    sized = per_host.join(host_portfolio_sizes(months), "host_id")
     hosts = sized.groupBy("city", NB).agg(
         F.count(F.lit(1)).alias("host_count"),
         (F.sum(F.col("host_rows") * F.col("host_size")).cast("double")
          / F.sum("host_rows").cast("double")).alias("avg_listings_per_host"),
         F.max("host_size").alias("largest_host_size"))
-    listings = silver.groupBy("city", NB).agg(F.count_distinct("listing_id").alias("total_listings"))
+    listings = months.groupBy("city", NB).agg(F.count_distinct("listing_id").alias("total_listings"))
     joined = listings.join(
         hosts, (listings.city == hosts.city) & listings[NB].eqNullSafe(hosts[NB]), "left")
     return joined.select(
@@ -82,6 +99,14 @@ def fact_host_summary(silver: DataFrame) -> DataFrame:
         "total_listings", "avg_listings_per_host", "largest_host_size")
 
 
+def fact_host_summary(silver: DataFrame) -> DataFrame:
+    """Hosts, listings, mean and largest host portfolio per neighbourhood.
+
+    The mean is over the neighbourhood's rows (one term per row).
+    """
+    return host_summaries(listing_months(silver))
+
+
 def fact_listing_summary(silver: DataFrame) -> DataFrame:
     """One row per silver row with date parts and the six metrics."""
     return with_date_parts(silver).select(*LISTING_FACT_COLUMNS)

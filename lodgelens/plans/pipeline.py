@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from lodgelens.operators.joins import broadcast_if_small
 from lodgelens.operators.spatial import DEFAULT_CELL_SIZE
 from lodgelens.plans.gold import (HOST_FACT_COLUMNS, LISTING_FACT_COLUMNS, LISTING_FACT_DEF, NB,
-                                  NEIGHBORHOOD_FACT_COLUMNS, NEIGHBORHOOD_FACT_DEF, fact_host_summary,
-                                  fact_listing_summary, fact_neighborhood_month, preview, with_facts)
+                                  NEIGHBORHOOD_FACT_COLUMNS, NEIGHBORHOOD_FACT_DEF, fact_listing_summary,
+                                  host_summaries, listing_months, neighborhood_months, preview, with_facts)
 from lodgelens.plans.marts import MART_NAMES, all_marts
 from lodgelens.plans.silver import (SILVER_COLUMNS, listings_enriched, quarantine_bad_coordinates,
                                     valid_listing_rows)
@@ -28,7 +28,7 @@ from lodgelens.plans.silver_source import (LISTING_FACT_SCHEMA, NEIGHBORHOOD_FAC
 from lodgelens.session import checkpoint_root, run_folder, table_folder
 from lodgelens.sinks.writers import (materialize_table, publish_table, read_layer, run_concurrently,
                                      sink_dynamic_overwrite, sink_full_overwrite)
-from lodgelens.sources.csv_files import snapshots_from_files
+from lodgelens.sources.csv_files import current_files, snapshots_from_files
 from lodgelens.sources.tables import Inputs, current_rows
 
 logger = logging.getLogger(__name__)
@@ -110,17 +110,23 @@ def gold_paths(gold_root: str) -> dict[str, str]:
 def silver_to_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> GoldTables:
     """Write the three facts from one silver DataFrame, each fully replacing its table.
 
-    Each fact reads only the silver columns it needs, so the scans stay
-    narrow; nothing is cached.
+    Silver is scanned twice, side by side: once for the listing fact, which
+    keeps every row, and once, narrower, for sums per listing and month, which
+    are stored and give the other two facts.
     """
     paths = gold_paths(gold_root)
-    # The neighbourhood fact is small per (city, year): one task writes each folder.
-    nfact = fact_neighborhood_month(silver).repartition(*FACT_PARTITIONS)
+    checkpoint_root(spark)
+
+    def summed_facts() -> None:
+        months = listing_months(silver).checkpoint()
+        run_concurrently([
+            lambda: sink_full_overwrite(neighborhood_months(months), paths["fact_neighborhood_month"], FACT_PARTITIONS),
+            lambda: sink_full_overwrite(host_summaries(months), paths["fact_host_summary"]),
+        ])
+
     run_concurrently([
-        lambda: sink_full_overwrite(nfact, paths["fact_neighborhood_month"], FACT_PARTITIONS),
-        lambda: sink_full_overwrite(fact_host_summary(silver), paths["fact_host_summary"]),
-        lambda: sink_full_overwrite(fact_listing_summary(silver), paths["fact_listing_summary"],
-                                    FACT_PARTITIONS),
+        summed_facts,
+        lambda: sink_full_overwrite(fact_listing_summary(silver), paths["fact_listing_summary"], FACT_PARTITIONS),
     ])
     return read_gold(spark, gold_root)
 
@@ -293,8 +299,10 @@ def run_listings_enriched(spark: SparkSession, root: str) -> DataFrame:
 def run_raw_files_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows straight from the delivered CSV files, whatever their header layouts."""
     inputs = Inputs(spark, root)
+    parsed = run_folder(spark, "parsed-files")
+    snapshots_from_files(current_files(inputs.files, inputs.manifest)).write.parquet(parsed)
     silver = bronze_to_silver(spark, inputs, table_folder(spark, root, "raw_files_to_silver"),
-                              snapshots=snapshots_from_files(inputs.files), extra_columns=("calendar_updated",))
+                              snapshots=spark.read.parquet(parsed), extra_columns=("calendar_updated",))
     after = SILVER_COLUMNS.index("license") + 1  # the columns of the files stay together
     return silver.select(*SILVER_COLUMNS[:after], "calendar_updated", *SILVER_COLUMNS[after:])
 

@@ -77,7 +77,7 @@ def gold_of(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         silver = silver_of(spark, root)
         base = run_folder(spark, "gold")
         run_concurrently([
-            lambda: sink_full_overwrite(fact_neighborhood_month(silver).repartition(*FACT_PARTITIONS),
+            lambda: sink_full_overwrite(fact_neighborhood_month(silver),
                                         f"{base}/fact_neighborhood_month", FACT_PARTITIONS),
             lambda: sink_full_overwrite(fact_host_summary(silver), f"{base}/fact_host_summary"),
             lambda: sink_full_overwrite(fact_listing_summary(silver), f"{base}/fact_listing_summary",
@@ -97,8 +97,7 @@ def gold_of(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def run_fact_neighborhood_month(spark: SparkSession, root: str) -> DataFrame:
     """Write the neighbourhood fact by city and year, replacing the table of the run before."""
     path = table_folder(spark, root, "fact_neighborhood_month")
-    sink_full_overwrite(fact_neighborhood_month(silver_of(spark, root)).repartition(*FACT_PARTITIONS),
-                        path, FACT_PARTITIONS)
+    sink_full_overwrite(fact_neighborhood_month(silver_of(spark, root)), path, FACT_PARTITIONS)
     return read_layer(spark, path, NEIGHBORHOOD_FACT_SCHEMA, NEIGHBORHOOD_FACT_COLUMNS)
 
 

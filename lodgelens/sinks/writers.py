@@ -11,23 +11,50 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def well_sized(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``df`` dealt out so that a small partition becomes one file and a large one several.
+
+    Adaptive execution splits and joins tasks to
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    """
+    return df.hint("rebalance", *map(F.col, by))
+
+
 def sink_dynamic_overwrite(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; others stay as they were."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (well_sized(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
 def sink_full_overwrite(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Replace the whole table, partitioned by ``by`` if given."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = (well_sized(df, by) if by else df).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if by:
         writer = writer.partitionBy(*by)
     writer.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str], changed: DataFrame, produced: DataFrame) -> None:
+    """Make the partitions that ``changed`` lists hold exactly the rows of ``df``; others keep their files.
+
+    ``df`` holds rows of changed partitions only, and ``produced`` lists those
+    of which it has any.  The others are emptied where the table has them.
+    """
+    spark = df.sparkSession
+    sink_dynamic_overwrite(df, path, by)
+    stored = spark.read.schema(df.schema).parquet(path).select(*by).distinct()
+    emptied = stored.join(changed, list(by), "left_semi").join(produced, list(by), "left_anti")
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    nothing = spark.createDataFrame([], df.drop(*by).schema)
+    for row in emptied.select(*[F.col(c).cast("string") for c in by]).toLocalIterator():
+        folder = "/".join(f"{c}={escape(row[c])}" for c in by)
+        nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = None,
                columns: Sequence[str] | None = None) -> DataFrame:
     """Read a written layer, recovering partition columns from folder names.

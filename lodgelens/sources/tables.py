@@ -7,6 +7,7 @@ Inputs live as Parquet tables under one root folder:
 * ``listing_files``     -- raw CSV files as delivered (path and content)
 * ``tract_shapes``      -- tract boundary records with their rings
 * ``tract_income``      -- rows of each city's household-income export
+* ``tract_income_prior`` -- the same of the year before, on the boundaries of that year
 * ``snapshot_manifest`` -- the snapshots to process and their boundary layer
 """
 
@@ -52,6 +53,10 @@ class Inputs:
     def income(self) -> DataFrame:
         return read_table(self.spark, self.root, "tract_income")
 
+    @property
+    def prior_income(self) -> DataFrame:
+        return read_table(self.spark, self.root, "tract_income_prior")
+
     @property
     def manifest(self) -> DataFrame:
         return read_table(self.spark, self.root, "snapshot_manifest")
