@@ -41,9 +41,13 @@ _END = b"\n"
 _NODES_PER_PART = 1 << 21
 # Rows that are dealt out, in the order in which a part needs them.
 _PAIR, _WORD, _TEXT, _RARE_PAIRS, _RARE_WORDS = range(5)
-_DEALT = {"part": "int", "kind": "int", "key": "long", "n": "long", "rows": "binary", "keys": "binary", "doc_id": "",
-          "n_tokens": "long", "base": "double", "score": "double"}
-_SCORED = {"row": "long", "doc_id": "", "n_tokens": "long", "n_known": "long", "base": "double", "score": "double"}
+_DEALT = {"part": "int", "kind": "int", "key": "long", "n": "long", "block": "long", "rows": "binary", "keys": "binary",
+          "doc_id": "", "n_tokens": "long", "base": "double", "score": "double"}
+# What comes back to a block of texts: each text, and for a part its sums over rare items of these texts.
+_ANSWERS = {"block": "long", "kind": "int", "row": "long", "doc_id": "", "n_tokens": "long", "n_known": "long",
+            "base": "double", "score": "double", "rows": "binary", "known": "binary", "sums": "binary"}
+_SCORED = {"doc_id": "", "n_tokens": "long", "n_known": "long", "base": "double", "score": "double"}
+_WAITING = 1 << 21  # rare items that a task gathers before it asks for them
 
 
 def _mask(order: int) -> int:
@@ -227,8 +231,9 @@ def score_documents(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id"
     ``base_score`` (words drawn independently, with half a count added to
     every word) and ``score`` (the trie).  A NULL or empty text is just an
     end.  Frequent words and bytes in context are scored where the text is;
-    the others meet their counts in the part they are dealt to, in which none
-    of them is frequent enough to be hot.
+    the others are gathered for a block of many texts, which asks every part
+    once for those it holds, and gets one answer from each.  None of them is
+    frequent enough to be hot.
     """
     spark = docs.sparkSession
     pairs = stored(context_counts(training, text))
@@ -253,9 +258,20 @@ def score_documents(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id"
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, pair_logs, known, logs = shared.value
+        waiting, block = {_RARE_PAIRS: [], _RARE_WORDS: []}, None
+
+        def ask() -> Iterator[pa.RecordBatch]:
+            for kind, found in waiting.items():
+                if found:
+                    packed = _packed(*map(np.concatenate, zip(*found)))
+                    yield _filled(_DEALT, id_type, kind=kind, block=block, **packed)
+                    found.clear()
+
         for batch in (part for whole in batches for part in slices(whole, "text")):
             data, begins = coded_bytes(text_bytes(batch, "text"))
             ids, row, sums = batch.column("doc_id"), batch.column("row").to_numpy(), np.zeros(len(batch))
+            id_type = ids.type
+            block = int(row[0]) if block is None else block
             for start, keys, real in contexts(data, begins):
                 keys = keys[real]
                 found, back = np.unique(keys, return_inverse=True)
@@ -264,17 +280,20 @@ def score_documents(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id"
                 if len(pairs):
                     sums += np.bincount(owner, np.where(common, pair_logs[at], 0)[back], len(batch))
                 rare = ~common[back]
-                yield _filled(_DEALT, ids.type, kind=_RARE_PAIRS, **_packed(
-                    _part(keys[rare].view(np.int64), parts), row[owner[rare]], keys[rare]))
+                waiting[_RARE_PAIRS].append((_part(keys[rare].view(np.int64), parts), row[owner[rare]], keys[rare]))
             words, bounds = word_hashes(pc.ascii_lower(batch.column("text")))
             owner = np.repeat(np.arange(len(batch)), np.diff(bounds))
             at, common = _find(known, words)
             base = np.bincount(owner[common], logs[at[common]] if len(logs) else None, len(batch)) + end_score
             n_known = np.bincount(owner[common], minlength=len(batch)) + (ends > 0)
-            yield _filled(_DEALT, ids.type, kind=_RARE_WORDS, **_packed(
-                words[~common].view(np.int64) % parts, row[owner[~common]], words[~common]))
-            yield _filled(_DEALT, ids.type, kind=_TEXT, part=row % parts, key=row, n=n_known, doc_id=ids,
+            waiting[_RARE_WORDS].append((words[~common].view(np.int64) % parts, row[owner[~common]], words[~common]))
+            yield _filled(_DEALT, ids.type, kind=_TEXT, part=row % parts, key=row, n=n_known, block=block, doc_id=ids,
                           n_tokens=np.diff(bounds) + 1, base=base, score=sums)
+            if sum(len(keys) for found in waiting.values() for *_, keys in found) >= _WAITING:
+                yield from ask()
+                block = None
+        if block is not None:
+            yield from ask()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {_PAIR: [(np.empty(0, np.uint64), np.empty(0))], _WORD: [(np.empty(0, np.uint64), np.empty(0))]}
@@ -286,31 +305,46 @@ def score_documents(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id"
                 ids = rows.column("doc_id")
                 if kind in counts:
                     counts[kind].append(_columns(rows, "key"))
-                elif kind == _TEXT:
-                    yield _filled(_SCORED, ids.type, row=rows.column("key"), n_known=rows.column("n"), doc_id=ids,
-                                  **{c: rows.column(c) for c in ("n_tokens", "base", "score")})
-                else:
-                    owner, keys = _unpacked(rows)
+                    continue
+                if kind == _TEXT:
+                    yield _filled(_ANSWERS, ids.type, kind=_TEXT, row=rows.column("key"), n_known=rows.column("n"),
+                                  doc_id=ids, **{c: rows.column(c) for c in ("block", "n_tokens", "base", "score")})
+                    continue
+                if kind == _RARE_PAIRS and trie is None:
+                    here = [np.concatenate(c) for c in zip(*counts.pop(_PAIR))]
+                    trie = Trie.build([_shortened(*(shared_roots.value if order < ROOTS else here), order)
+                                       for order in range(ORDER + 1)])
+                if kind == _RARE_WORDS and vocabulary is None:
+                    hashes, n = (np.concatenate(c) for c in zip(*counts.pop(_WORD)))
+                    by_hash = np.argsort(hashes)
+                    vocabulary = hashes[by_hash], n[by_hash]
+                for asked in range(len(rows)):
+                    question = rows.slice(asked, 1)
+                    owner, keys = _unpacked(question)
                     row, owner = np.unique(owner, return_inverse=True)
                     keys, back = np.unique(keys, return_inverse=True)
                     if kind == _RARE_PAIRS:
-                        if trie is None:
-                            here = [np.concatenate(c) for c in zip(*counts.pop(_PAIR))]
-                            trie = Trie.build([_shortened(*(shared_roots.value if order < ROOTS else here), order)
-                                               for order in range(ORDER + 1)])
-                        yield _filled(_SCORED, ids.type, row=row, n_known=np.zeros(len(row), np.int64),
-                                      base=np.zeros(len(row)),
-                                      score=np.bincount(owner, trie.log10_probability(keys)[back], len(row)))
+                        known, sums = np.zeros(len(row)), trie.log10_probability(keys)
                     else:
-                        if vocabulary is None:
-                            hashes, n = (np.concatenate(c) for c in zip(*counts.pop(_WORD)))
-                            by_hash = np.argsort(hashes)
-                            vocabulary = hashes[by_hash], n[by_hash]
                         at, seen = _find(vocabulary[0], keys)
                         n = np.where(seen, vocabulary[1][at], 0) if len(vocabulary[0]) else np.zeros(len(keys))
-                        yield _filled(_SCORED, ids.type, row=row, n_known=np.bincount(owner, seen[back], len(row)),
-                                      base=np.bincount(owner, (np.log10(n + 0.5) - scale)[back], len(row)),
-                                      score=np.zeros(len(row)))
+                        known, sums = np.bincount(owner, seen[back], len(row)), np.log10(n + 0.5) - scale
+                    answer = row, known, np.bincount(owner, sums[back], len(row))
+                    yield _filled(_ANSWERS, ids.type, kind=int(kind), block=question.column("block"), **{
+                        name: pa.array([values.tobytes()]) for name, values in zip(("rows", "known", "sums"), answer)})
+
+    def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)  # a part of all texts: a few numbers for each, and its answers
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        texts = table.filter(pc.equal(table["kind"], _TEXT)).sort_by("row")
+        row, n_known, base, score = (texts[c].to_numpy().copy() for c in ("row", "n_known", "base", "score"))
+        for answer in table.filter(pc.not_equal(table["kind"], _TEXT)).select(["kind", "rows", "known", "sums"]).to_pylist():
+            at = np.searchsorted(row, np.frombuffer(answer["rows"], np.int64))
+            (score if answer["kind"] == _RARE_PAIRS else base)[at] += np.frombuffer(answer["sums"])
+            n_known[at] += np.frombuffer(answer["known"]).astype(np.int64)
+        yield from pa.table([texts["doc_id"], texts["n_tokens"], n_known, base, score], list(_SCORED)).to_batches()
 
     def schema(fields: dict[str, str]) -> str:
         return ", ".join(f"{name} {kind or id_type}" for name, kind in fields.items())
@@ -322,12 +356,11 @@ def score_documents(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id"
                                    (_WORD, vocabulary, "h", F.pmod("h", F.lit(parts)))):
         dealt = dealt.unionByName(table.select(part.cast("int").alias("part"), F.lit(kind).alias("kind"),
                                                F.col(key).alias("key"), "n"), allowMissingColumns=True)
-    found = (dealt.repartitionById(parts, F.col("part")).sortWithinPartitions("kind")
-             .mapInArrow(look_up, schema(_SCORED)))
-    return (found.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.sum("base").alias("base_score"), F.sum("score").alias("score"))
-        .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+    answers = (dealt.repartitionById(parts, F.col("part")).sortWithinPartitions("kind")
+               .mapInArrow(look_up, schema(_ANSWERS)))
+    return answers.repartition(parts, "block").mapInArrow(put_together, schema(_SCORED)).select(
+        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        F.col("base").alias("base_score"), "score")
 
 
 def run_language_scores(spark: SparkSession, root: str) -> DataFrame:
