@@ -33,6 +33,7 @@ TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^<
 MARKS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template iframe textarea title svg select button".split())
+CODE = frozenset(("script", "style"))  # without an end tag, these go on to the end of the page
 BLOCKS = frozenset("address article aside blockquote body dd div dl dt fieldset figcaption figure footer form h1 h2 h3 "
                    "h4 h5 h6 header hr html li main nav ol p pre section table tbody td tfoot th thead tr ul".split())
 # An opening tag ends an open element of these kinds, unless one of the others lies between.
@@ -67,20 +68,43 @@ class Element:
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
-    """Elements in page order, and the flow: pieces of text with their element; None marks a block edge."""
+    """Elements in page order, and the flow: pieces of text with their element; None marks a block edge.
+
+    Text and inline elements directly in the body form paragraphs of their own.
+    """
     nodes = [Element("html", -1)]
     flow: list[tuple[int, str | None]] = []
     stack, at = [0], 0
+    left_open: set[str] = set()
+    places: dict[str, list[int]] = {}  # where the stack has open elements of each tag
 
     def close(to: int) -> None:
         while len(stack) > to:
-            if nodes[stack.pop()].tag in BLOCKS:
-                flow.append((stack[-1] if stack else 0, None))
+            tag = nodes[stack.pop()].tag
+            places[tag].pop()
+            if tag in BLOCKS:
+                flow.append((stack[-1], None))
+
+    def open_element(tag: str, marks: str = "") -> None:
+        if tag in BLOCKS:
+            flow.append((stack[-1], None))
+        elif len(stack) == 1:
+            open_element("p")
+        nodes.append(Element(tag, stack[-1], marks))
+        nodes[stack[-1]].children.append(len(nodes) - 1)
+        places.setdefault(tag, []).append(len(stack))
+        stack.append(len(nodes) - 1)
+
+    def last(tags) -> int:
+        """The place of the innermost open element of these tags, or 0."""
+        return max((places[tag][-1] for tag in tags if places.get(tag)), default=0)
 
     while True:
         match = TOKEN.search(page, at)
         text = page[at:match.start() if match else len(page)]
         if text:
+            if len(stack) == 1 and not text.isspace():
+                open_element("p")
             flow.append((stack[-1], html.unescape(text)))
         if not match:
             break
@@ -89,30 +113,28 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
         if not tag or tag in ("html", "body"):
             continue
         if match[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if nodes[stack[depth]].tag == tag:
-                    close(depth)
-                    break
+            if place := last((tag,)):
+                close(place)
             continue
         if tag in RAW:
-            end = re.compile(f"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            # One that begins again before it ends, or never ends, was left open: only its tag is skipped.
+            follows = "/" if tag in CODE else "/?"
+            if tag in CODE or not match[0].endswith("/>") and tag not in left_open:
+                end = re.compile(f"<{follows}{re.escape(tag)}(?![^\\s/>])[^>]*>", re.IGNORECASE).search(page, at)
+                if end and end[0][1] == "/":
+                    at = end.end()
+                elif tag in CODE:
+                    at = len(page)
+                elif not end:
+                    left_open.add(tag)
             continue
         if tag in VOID:
             flow.append((stack[-1], None if tag == "hr" else " "))
             continue
-        ends = CLOSES.get(tag, ()) + (("p",) if tag in BLOCKS else ())
-        for depth in range(len(stack) - 1, 0, -1):
-            if nodes[stack[depth]].tag in ends:
-                close(depth)
-                break
-            if nodes[stack[depth]].tag in SCOPES:
-                break
-        if tag in BLOCKS:
-            flow.append((stack[-1], None))
-        nodes.append(Element(tag, stack[-1], " ".join(filter(None, sum(MARKS.findall(match[3]), ()))).lower()))
-        nodes[stack[-1]].children.append(len(nodes) - 1)
-        stack.append(len(nodes) - 1)
+        ended = last(CLOSES.get(tag, ()) + (("p",) if tag in BLOCKS else ()))
+        if ended and ended >= last(SCOPES):
+            close(ended)
+        open_element(tag, " ".join(filter(None, sum(MARKS.findall(match[3]), ()))).lower())
     for i, text in flow:
         if text:
             nodes[i].text += len(text.strip())
@@ -173,7 +195,7 @@ def render(nodes: list[Element], flow: list[tuple[int, str | None]], kept: np.nd
             if line := " ".join("".join(current).split()):
                 blocks.append(line)
             current = []
-        elif i and kept[i]:  # text outside every element belongs to no article
+        elif kept[i]:
             current.append(text)
     return "\n".join(blocks)
 
@@ -197,6 +219,8 @@ def composed_page(draw: random.Random) -> tuple[str, list[bool]]:
     def paragraphs(good: bool, count: int, low: int = 1, longest: int = 0) -> str:
         def one() -> str:
             kind, high = draw.random(), longest or draw.choice([6, 30, 100, 600])
+            if good and kind > 0.94:  # a paragraph that is one link
+                return element("p", good, lambda: element("a", good, lambda: text(3, 20)))
             inner = (lambda: element("b", good, lambda: text(low, high))) if kind < 0.25 else \
                 (lambda: text(low, high) + element("a", good, lambda: text(1, 3))) if kind < 0.4 else \
                 (lambda: text(low, high))
@@ -226,14 +250,25 @@ def composed_page(draw: random.Random) -> tuple[str, list[bool]]:
             points = element("ul", True, lambda: "".join(element("li", True, lambda: text(3, 20)) for _ in range(3))) \
                 if draw.random() < 0.2 else ""
             return title + lead + extra + points + paragraphs(True, draw.choice([0, 0, 1, 3]))
-        if draw.random() < 0.6:
+        kind = draw.random()
+        if kind < 0.4:
             return element(draw.choice(["article", "main"]), True, inside)
-        return element("div", True, inside, draw.choice(ROLES["content"].split()))
+        if kind < 0.6:
+            return element("div", True, inside, draw.choice(ROLES["content"].split()))
+        if kind < 0.75:  # a name that tells nothing, or none, perhaps twice
+            return element("div", True, lambda: element("div", True, inside) if kind < 0.65 else inside(),
+                           draw.choice(["", "x1", "col", "css-7a"]))
+        if kind < 0.9:
+            return inside()
+        if not wrapped:
+            kept.append(True)  # the paragraph that text in the body forms
+        return " <br> ".join(text(10, 60) for _ in range(draw.randint(1, 6)))
 
     before = [r for r in ("notice", "header", "menu", "advert", "form") if draw.random() < 0.5]
     after = [r for r in ("comments", "sidebar", "form", "advert", "footer") if draw.random() < 0.5]
+    wrapped = draw.random() < 0.3
     whole = lambda: "".join(part(r) for r in before) + article() + "".join(part(r) for r in after)
-    if draw.random() < 0.3:
+    if wrapped:
         return element("div", True, whole, draw.choice(["", "page", "wrapper", "container"])), kept
     return whole(), kept
 
@@ -259,7 +294,7 @@ class BoostedTrees:
         return 2 * total
 
 
-def train(spark: SparkSession, pages: int = 500, trees: int = 16, depth: int = 4, seed: int = 11) -> BoostedTrees:
+def train(spark: SparkSession, pages: int = 500, trees: int = 16, depth: int = 5, seed: int = 11) -> BoostedTrees:
     """Fit boosted trees on composed pages."""
     draw, rows = random.Random(seed), []
     for _ in range(pages):

@@ -2,14 +2,16 @@
 
 import os
 import random
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lodgelens.llm import lm_scoring
 from lodgelens.llm.common import fold
 from lodgelens.llm.fingerprints import run_edit_robustness
-from lodgelens.llm.html_text import decode, extract_text, features, parse, train
+from lodgelens.llm.html_text import decode, extract_text, features, parse, render, train
 from lodgelens.llm.lm_scoring import coded_bytes, contexts, score_documents, train_trie
 from lodgelens.llm.quality import isotonic, score_quality
 from lodgelens.llm.sentencepiece_codec import MODEL_FILE, PieceCodec, encode_documents
@@ -112,8 +114,12 @@ four five six seven<br>eight<p>A second paragraph of the article text</div>
 <div class="comments"><div class=comment><p>I like this article very much indeed</p></div></div><footer>c</footer></div>"""
 
 
-def test_page_text(spark):
-    model = train(spark, pages=300)
+@pytest.fixture(scope="module")
+def model(spark):
+    return train(spark)
+
+
+def test_page_text(spark, model):
     pages = spark.createDataFrame([(1, PAGE), (2, None), (3, ""), (4, "<p")], "page_id int, html string")
     texts = {r.page_id: r.text for r in extract_text(pages, ["page_id"], model=model).collect()}
     assert texts[1] == "Salt & light\nOne two three four five six seven eight\nA second paragraph of the article text"
@@ -123,5 +129,29 @@ def test_page_text(spark):
     assert all(kept[n.parent] for n, k in zip(nodes[1:], kept[1:]) if k)
 
 
+# Pages made up for the test: articles that no tag or class name gives away.
+SENTENCE = "The river runs past the old mill, and the town was built of stone in the winter when the letters came by road."
+
+
+@pytest.mark.parametrize("page, lines", [
+    (f"<html><body><h1>A quiet title</h1><p>{SENTENCE}</p><p>{SENTENCE}</p></body></html>", 3),
+    (f"<body><div><h1>A quiet title</h1><p>{SENTENCE}</p><p>{SENTENCE}</p></div></body>", 3),
+    (f"<div class='q9 zz'><div class=k33><h1>A quiet title</h1><p>{SENTENCE}</p><p>{SENTENCE}</p></div></div>", 3),
+    (f"<body>{SENTENCE}<br>{SENTENCE}<br>{SENTENCE}</body>", 1),
+    (f"<article><h1>A quiet title</h1><p>{SENTENCE}</p><p><a href='/more'>Read the whole story of the mill</a></p></article>", 3),
+    (f"<article><svg viewBox='0'/><p>{SENTENCE}</p><select><p>{SENTENCE}</p></article>", 2)])
+def test_articles_without_telling_names(page, lines, model):
+    nodes, flow = parse(page)
+    text = render(nodes, flow, decode(nodes, model.odds(features(nodes))))
+    assert len(text.split("\n")) == lines and text.count(SENTENCE) == page.count(SENTENCE)
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.monotonic()
+    for page in ("<font>" * 100_000, "<svg>" * 100_000 + "text", "<font>" * 50_000 + "</b>" * 50_000, "<p><font>" * 50_000):
+        parse(page)
+    assert time.monotonic() - start < 30
+
+
 def test_folds_of_ids(spark):
     assert 0 <= spark.range(1).select(fold("id")).first()[0] < 5
