@@ -251,12 +251,12 @@ def composed_page(draw: random.Random) -> tuple[str, list[bool]]:
                 if draw.random() < 0.2 else ""
             return title + lead + extra + points + paragraphs(True, draw.choice([0, 0, 1, 3]))
         kind = draw.random()
-        if kind < 0.4:
+        if kind < 0.3:
             return element(draw.choice(["article", "main"]), True, inside)
-        if kind < 0.6:
+        if kind < 0.5:
             return element("div", True, inside, draw.choice(ROLES["content"].split()))
-        if kind < 0.75:  # a name that tells nothing, or none, perhaps twice
-            return element("div", True, lambda: element("div", True, inside) if kind < 0.65 else inside(),
+        if kind < 0.7:  # a name that tells nothing, or none, perhaps twice
+            return element("div", True, lambda: element("div", True, inside) if kind < 0.6 else inside(),
                            draw.choice(["", "x1", "col", "css-7a"]))
         if kind < 0.9:
             return inside()
@@ -264,8 +264,9 @@ def composed_page(draw: random.Random) -> tuple[str, list[bool]]:
             kept.append(True)  # the paragraph that text in the body forms
         return " <br> ".join(text(10, 60) for _ in range(draw.randint(1, 6)))
 
-    before = [r for r in ("notice", "header", "menu", "advert", "form") if draw.random() < 0.5]
-    after = [r for r in ("comments", "sidebar", "form", "advert", "footer") if draw.random() < 0.5]
+    busy = draw.choice([0, 0.3, 0.6])  # how much there is around the article
+    before = [r for r in ("notice", "header", "menu", "advert", "form") if draw.random() < busy]
+    after = [r for r in ("comments", "sidebar", "form", "advert", "footer") if draw.random() < busy]
     wrapped = draw.random() < 0.3
     whole = lambda: "".join(part(r) for r in before) + article() + "".join(part(r) for r in after)
     if wrapped:
@@ -294,7 +295,7 @@ class BoostedTrees:
         return 2 * total
 
 
-def train(spark: SparkSession, pages: int = 500, trees: int = 16, depth: int = 5, seed: int = 11) -> BoostedTrees:
+def train(spark: SparkSession, pages: int = 900, trees: int = 20, depth: int = 5, seed: int = 11) -> BoostedTrees:
     """Fit boosted trees on composed pages."""
     draw, rows = random.Random(seed), []
     for _ in range(pages):
