@@ -88,6 +88,8 @@ def _pack(ids: list[int]) -> bytes:
 
 def _joined(parts: pa.Array) -> np.ndarray:
     """All values of a text or binary array behind one another, and where each begins and ends."""
+    if not len(parts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int32)
     ends = np.frombuffer(parts.buffers()[1], np.int32, len(parts) + 1, 4 * parts.offset)
     return np.frombuffer(parts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
@@ -161,15 +163,14 @@ class Aligner:
         Zeros and empty values for an empty text, and if a tokenizer changes bytes.
         """
         found = [(0, 0, b"", np.zeros(0, np.int32))] * len(texts)
-        rows, kept = [], ([], [])
-        for row, (text, ids) in enumerate(zip(texts, self.encode(texts))):
-            ids = [np.frombuffer(side, np.uint16) for side in ids]
-            wanted = b" " + text.encode()
-            if text and all(_joined(tokens.take(pa.array(side)))[0].tobytes() == wanted
-                            for tokens, side in zip(self.arrays, ids)):
-                rows.append(row)
-                for side, to in zip(ids, kept):
-                    to.append(side)
+        encoded, covered = [*zip(*self.encode(texts))], []
+        for tokens, side in zip(self.arrays, encoded):
+            data, ends = _joined(tokens.take(pa.array(np.frombuffer(b"".join(side), np.uint16))))
+            data, at = data.tobytes(), ends[np.cumsum([0, *map(len, side)]) // 2].tolist()
+            covered.append([data[i:j] for i, j in zip(at, at[1:])])
+        rows = [row for row, text in enumerate(texts)
+                if text and covered[0][row] == covered[1][row] == b" " + text.encode()]
+        kept = [[np.frombuffer(side[row], np.uint16) for row in rows] for side in encoded]
         if not rows:
             return found
         ids = [np.concatenate(side) for side in kept]
