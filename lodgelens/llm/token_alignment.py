@@ -95,7 +95,10 @@ def _joined(parts: pa.Array) -> np.ndarray:
 
 
 class Aligner:
-    """Aligns texts, and remembers words with their ids and windows with their alignments."""
+    """Aligns texts, and remembers words with their ids and windows with their alignments.
+
+    Of more than ``max_cached`` it keeps those that the last texts had.
+    """
 
     def __init__(self, tokenizer_json: str, model: bytes, max_cached: int = 250_000):
         self.first = ByteEncoder(tokenizer_json)
@@ -116,13 +119,16 @@ class Aligner:
         self.windows: dict[bytes, int] = {}  # where the lists below have the alignment of a window
         self.groups: list[str] = []
         self.links: list[bytes] = []
+        self.recent_words: set[str] = set()
+        self.recent_windows: list[int] = []
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """Ids of each text on both sides, as 16-bit numbers."""
         split = [text.split(" ") if self.by_word else [""] for text in texts]
         if len(self.words) > self.max_cached:
-            self.words.clear()
-        new = [word for word in set().union(*split) if word not in self.words]
+            self.words = {word: self.words[word] for word in self.recent_words}
+        self.recent_words = set().union(*split)
+        new = [word for word in self.recent_words if word not in self.words]
         for word, ids in zip(new, self.second.encode(new, num_threads=1)):
             # White space next to a space is split together with it.
             apart = word and word == word.strip() and SPACE not in word
@@ -190,13 +196,17 @@ class Aligner:
             mixed[np.arange(len(side)) + np.repeat(before - cut[:-1], np.diff(cut))] = side
         raw, at = mixed.tobytes(), (2 * ends).tolist()
         if len(self.windows) > self.max_cached:
-            self.windows, self.groups, self.links = {}, [], []
+            recent = set(self.recent_windows)
+            stay = [(window, number) for window, number in self.windows.items() if number in recent]
+            self.windows = {window: number for number, (window, _) in enumerate(stay)}
+            self.groups, self.links = ([values[number] for _, number in stay] for values in (self.groups, self.links))
         known, numbers = self.windows, []
         for i, j in zip(at, at[1:]):
             window = raw[i:j]
             if (number := known.get(window)) is None:
                 number = known[window] = self.align_window(window)
             numbers.append(number)
+        self.recent_windows = numbers
         numbers = pa.array(numbers)
         groups, groups_at = _joined(pa.array(self.groups).take(numbers))
         links, links_at = _joined(pa.array(self.links, pa.binary()).take(numbers))
