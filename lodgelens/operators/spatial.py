@@ -14,7 +14,10 @@ as a residual join condition:
    lie wholly to its left -- the test casts a ray towards +x);
 2. every point falls in exactly one cell (``floor``), so no pair is emitted
    twice and no de-duplication is needed;
-3. points are left-joined on (layer, cell) with the containment test inside
+3. a cell that no edge reaches lies wholly inside or outside the polygon; it
+   is tested once, and kept without edges if inside, so its points need no
+   test;
+4. points are left-joined on (layer, cell) with the containment test inside
    the join condition, so unmatched points keep one row with a NULL tract.
 
 Using per-ring envelopes keeps a tract with a small far-off part from
@@ -89,7 +92,8 @@ def tract_cells(polygons: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
     """One row per (polygon, covered grid cell) with the edges relevant to that cell.
 
     ``polygons`` needs ``rings``, ``id_col`` and ``key_cols``.  Output columns:
-    ``key_cols``, ``cell_x``, ``cell_y``, ``id_col`` and ``cell_edges``.
+    ``key_cols``, ``cell_x``, ``cell_y``, ``id_col`` and ``cell_edges``, which
+    is NULL for a cell wholly inside the polygon.
 
     Built in two levels so that a large polygon with many edges stays cheap:
     first one row per grid row with the edges crossing that row, then one
@@ -109,7 +113,7 @@ def tract_cells(polygons: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
         transform({ring_edges_expr("rings")}, e -> named_struct(
           'x1', e.x1, 'y1', e.y1, 'x2', e.x2, 'y2', e.y2,
           'cy0', {cell('least(e.y1, e.y2)')}, 'cy1', {cell('greatest(e.y1, e.y2)')},
-          'cx1', {cell('greatest(e.x1, e.x2)')}))""")
+          'cx0', {cell('least(e.x1, e.x2)')}, 'cx1', {cell('greatest(e.x1, e.x2)')}))""")
     shaped = polygons.select(*key_cols, id_col, boxes.alias("boxes"), edges.alias("edges"))
     # Level 1: grid rows covered by any ring's envelope, with the edges crossing each row.
     rows = shaped.select(
@@ -124,11 +128,15 @@ def tract_cells(polygons: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
     # Level 2: cells of each row, with the row's edges that reach the cell or lie to its right.
     cells = rows.filter(F.size("row_edges") > 0).select(
         *key_cols, id_col, "cell_y", "row_edges", F.explode("columns").alias("cell_x"))
-    return cells.select(
+    cells = cells.select(
         *key_cols, "cell_x", "cell_y", id_col,
+        F.expr("exists(row_edges, e -> e.cx0 <= cell_x AND e.cx1 >= cell_x)").alias("crossed"),
         F.expr("transform(filter(row_edges, e -> e.cx1 >= cell_x),"
                " e -> named_struct('x1', e.x1, 'y1', e.y1, 'x2', e.x2, 'y2', e.y2))").alias("cell_edges"),
     ).filter(F.size("cell_edges") > 0)
+    centre = strictly_inside_expr("cell_edges", f"((cell_x + 0.5D) * {s})", f"((cell_y + 0.5D) * {s})")
+    return cells.filter(F.col("crossed") | F.expr(centre)).withColumn(
+        "cell_edges", F.when(F.col("crossed"), F.col("cell_edges"))).drop("crossed")
 
 
 def prepare_cells(cells: DataFrame, cell_keys: tuple[str, ...] = ("layer",),
@@ -150,7 +158,7 @@ def prepare_cells_checked(cells: DataFrame, cell_keys: tuple[str, ...] = ("layer
         F.col("cell_edges").alias("_pip_edges"),
     )
     # Size of a cell row: keys and id plus four doubles per edge.
-    row_bytes = F.lit(96) + F.size("_pip_edges") * F.lit(40)
+    row_bytes = F.lit(96) + F.coalesce(F.size("_pip_edges"), F.lit(0)) * F.lit(40)
     return size_checked(renamed, max_rows, row_bytes=row_bytes)
 
 
@@ -178,7 +186,7 @@ def point_in_polygon_join(points: DataFrame, cells: DataFrame, *,
     cond = (F.col("_pt_cx") == F.col("_pip_cx")) & (F.col("_pt_cy") == F.col("_pip_cy"))
     for i, k in enumerate(point_keys):
         cond = cond & (F.col(k) == F.col(f"_pip_k{i}"))
-    cond = cond & F.expr(strictly_inside_expr("_pip_edges", f"`{x}`", f"`{y}`"))
+    cond = cond & F.expr(f"(_pip_edges IS NULL OR {strictly_inside_expr('_pip_edges', f'`{x}`', f'`{y}`')})")
     joined = left.join(right, cond, how)
     out = joined.withColumnRenamed("_pip_id", id_col) if id_col not in points.columns else \
         joined.withColumn(id_col, F.col("_pip_id")).drop("_pip_id")

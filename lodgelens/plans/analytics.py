@@ -140,13 +140,18 @@ def room_type_mix(silver: DataFrame) -> DataFrame:
 
 
 def city_snapshot_summary(silver: DataFrame) -> DataFrame:
-    """Headline supply numbers per city and snapshot."""
-    return silver.groupBy("city", "snapshot_date").agg(
-        F.count_distinct("listing_id").alias("listings"),
-        F.count_distinct("host_id").alias("hosts"),
-        F.count_distinct(NB).alias("neighbourhoods"),
-        F.avg("availability_365").alias("mean_availability"),
-        F.sum("estimated_revenue_l365d").alias("total_revenue"))
+    """Headline supply numbers per city and snapshot.
+
+    Each distinct count reads its own column and counts values that are
+    distinct already, so no row is multiplied.
+    """
+    key = ["city", "snapshot_date"]
+    summary = silver.groupBy(*key).agg(F.avg("availability_365").alias("mean_availability"),
+                                       F.sum("estimated_revenue_l365d").alias("total_revenue"))
+    counted = {"listings": "listing_id", "hosts": "host_id", "neighbourhoods": NB}
+    for name, column in counted.items():
+        summary = summary.join(silver.select(*key, column).distinct().groupBy(*key).agg(F.count(column).alias(name)), key)
+    return summary.select(*key, *counted, "mean_availability", "total_revenue")
 
 
 # ----------------------------------------------------------------------------
@@ -155,11 +160,13 @@ def city_snapshot_summary(silver: DataFrame) -> DataFrame:
 
 def host_portfolio_size(silver: DataFrame) -> DataFrame:
     """Distinct listings, cities and first/last snapshot of every host."""
-    return (silver.filter(F.col("host_id").isNotNull()).groupBy("host_id").agg(
-        F.count_distinct("listing_id").alias("listings"),
-        F.count_distinct("city").alias("cities"),
-        F.min("snapshot_date").alias("first_snapshot"),
-        F.max("snapshot_date").alias("last_snapshot")))
+    hosted = silver.filter(F.col("host_id").isNotNull())
+    listings = (hosted.groupBy("host_id", "listing_id")
+                .agg(F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last"))
+                .groupBy("host_id").agg(F.count("listing_id").alias("listings"), F.min("first").alias("first_snapshot"),
+                                        F.max("last").alias("last_snapshot")))
+    cities = hosted.select("host_id", "city").distinct().groupBy("host_id").agg(F.count("city").alias("cities"))
+    return listings.join(cities, "host_id").select("host_id", "listings", "cities", "first_snapshot", "last_snapshot")
 
 
 def host_multi_city(silver: DataFrame) -> DataFrame:
