@@ -126,3 +126,51 @@ def test_replayed_batch_changes_nothing(spark, sf0001, tmp_path):
     assert sorted(ingest.read_store(spark, layout).collect(), key=repr) == first
     assert_same_rows(ingest.read_store(spark, layout).select(*ingest.STREAM_SILVER_COLUMNS), sf0001,
                      SILVER_ROWS_SQL)
+
+
+class ChangedInputs(Inputs):
+    """The input tables of a folder with other snapshot rows."""
+
+    rows = None
+
+    @property
+    def snapshots(self):
+        return self.rows
+
+
+def changed(inputs, rows):
+    other = ChangedInputs(inputs.spark, inputs.root)
+    object.__setattr__(other, "rows", rows)
+    return other
+
+
+def test_merge_continues_with_files_that_land_late(spark, sf0001, tmp_path):
+    inputs = Inputs(spark, sf0001)
+    layout = ingest.StreamLayout(str(tmp_path / "merge"))
+    landed = inputs.snapshots.filter("shard > 0 OR city <> 'northport'")  # the others land late, with their old times
+    assert 0 < landed.count() < inputs.snapshots.count()
+    ingest.silver_incremental_merge(spark, changed(inputs, landed), layout)
+    out = ingest.silver_incremental_merge(spark, inputs, layout)
+    assert_same_rows(out, sf0001, ingest.SILVER_INCREMENTAL_MERGE_SQL)
+    batches = sorted(p.name for p in (tmp_path / "merge/file_versions").iterdir())
+    again = ingest.silver_incremental_merge(spark, inputs, layout)
+    assert_same_rows(again, sf0001, ingest.SILVER_INCREMENTAL_MERGE_SQL)
+    assert sorted(p.name for p in (tmp_path / "merge/file_versions").iterdir()) == batches
+
+
+@pytest.mark.parametrize("case", ["nothing listed", "no valid coordinates"])
+def test_nothing_to_keep(spark, sf0001, tmp_path, case):
+    rows = spark.read.parquet(f"{sf0001}/listing_snapshots.parquet")
+    city = "nowhere" if case == "nothing listed" else "city"
+    rows = rows.selectExpr(*[f"'{city}' AS city" if c == "city" and city == "nowhere" else
+                             f"'91.5' AS {c}" if c == "latitude" else c for c in rows.columns])
+    landing = str(tmp_path / "landing")
+    rows.write.parquet(landing)
+    inputs = changed(Inputs(spark, sf0001), spark.read.parquet(landing))
+    stream = ingest.snapshot_stream(spark, landing)
+    silver = ingest.stream_silver_ingest(spark, stream, inputs, ingest.StreamLayout(str(tmp_path / "a")))
+    counts = ingest.stream_neighbourhood_counts(spark, stream, inputs, ingest.StreamLayout(str(tmp_path / "b")))
+    merged = ingest.silver_incremental_merge(spark, inputs, ingest.StreamLayout(str(tmp_path / "c")))
+    assert silver.columns == merged.columns == list(ingest.STREAM_SILVER_COLUMNS)
+    assert counts.columns == ["city", "neighbourhood_cleansed", "year", "month", "listing_count", "review_count"]
+    assert silver.count() == counts.count() == merged.count() == 0
