@@ -112,14 +112,14 @@ def train_ratios(texts: DataFrame, text: str = "text", sample: int = TRAINING_TE
 
 
 def find_secrets(docs: DataFrame, text: str = "text", ratios: list[float] | None = None,
-                 min_ratio: float = MIN_RATIO) -> DataFrame:
-    """``docs`` with ``secrets``: spans found by patterns and by the Markov models.
+                 min_ratio: float = MIN_RATIO, into: str = "secrets") -> DataFrame:
+    """``docs`` with a column ``into``: spans found by patterns and by the Markov models.
 
     Each span has ``kind`` (assign, access, hex or markov), ``start`` and
     ``end`` (code points, end exclusive) and ``value``, sorted by start and
     then kind as listed.  Markov spans never overlap pattern spans.  A NULL
     or empty text has none.  Without ``ratios`` the models are trained on the
-    same texts.
+    same texts.  A column of ``docs`` named as ``into`` is replaced.
     """
     ratios = ratios if ratios is not None else train_ratios(docs, text)
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
@@ -134,19 +134,22 @@ def find_secrets(docs: DataFrame, text: str = "text", ratios: list[float] | None
     with_base = docs.withColumn("_base", base)
     apart = lambda span: ~F.exists("_base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
     more = F.filter(matches(whole, CANDIDATE, "markov", 3, "[0-9]"), lambda s: apart(s) & random_looking(s))
-    return with_base.withColumn("secrets", F.array_sort(F.concat("_base", more))).drop("_base")
+    return with_base.withColumn(into, F.array_sort(F.concat("_base", more))).drop("_base")
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "<secret>", **options) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping spans become one mask."""
-    found = find_secrets(docs, text, **options)
+    """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping spans become one mask.
+
+    All other columns stay as they are; a NULL text stays NULL.
+    """
+    found = find_secrets(docs, text, into="_secrets", **options)
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    parts = F.aggregate("secrets", start, lambda acc, s: F.struct(
+    parts = F.aggregate("_secrets", start, lambda acc, s: F.struct(
         F.when(s["start"] >= acc["at"], F.concat(
             acc["done"], F.substr(F.col(text), acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask)))
         .otherwise(acc["done"]).alias("done"), F.greatest(acc["at"], s["end"]).alias("at")))
     masked = F.concat(parts["done"], F.substr(F.col(text), parts["at"] + 1))
-    return found.withColumn(text, F.when(F.size("secrets") > 0, masked).otherwise(F.col(text))).drop("secrets")
+    return found.withColumn(text, F.when(F.size("_secrets") > 0, masked).otherwise(F.col(text))).drop("_secrets")
 
 
 def _digest(spans: Column) -> Column:
