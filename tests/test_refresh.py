@@ -107,3 +107,29 @@ def test_large_partitions_get_several_files(spark, tmp_path, name):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     sizes = {part: len(list((tmp_path / name).glob(f"part={part}/*.parquet"))) for part in ("large", "small")}
     assert sizes["large"] > 1 == sizes["small"]
+
+
+def test_update_to_new_boundaries(spark, sf0001, tmp_path):
+    inputs, prior = Inputs(spark, sf0001), refresh.PriorYearInputs(spark, sf0001)
+    layout = pipeline.RefreshLayout(str(tmp_path / "tables"))
+    got = refresh.boundary_year_update(inputs, prior, layout).collect()
+    once = {}
+    for name, source in (("before", prior), ("after", inputs)):
+        tracts, incomes = {}, {}
+        for r in listings_enriched(inputs.snapshots, source.manifest, source.shapes, source.income).collect():
+            snapshot = (r.city, r.snapshot_date)
+            tracts.setdefault(snapshot, {}).setdefault(r.listing_id, set()).update({r.tract_geoid} - {None})
+            incomes.setdefault(snapshot, []).extend([] if r.median_income is None else [r.median_income])
+        once[name] = tracts, {s: sum(v) / len(v) if v else None for s, v in incomes.items()}
+    (old, old_income), (new, new_income) = once["before"], once["after"]
+    assert {(r.city, r.snapshot_date) for r in got} == {tuple(r) for r in inputs.manifest.select("city", "snapshot_date").collect()}
+    assert sum(r.moved_listings for r in got) > 0
+    for r in got:
+        snapshot = (r.city, r.snapshot_date)
+        assert r.listings == len(new.get(snapshot, ()))
+        assert r.moved_listings == sum(t != old[snapshot][i] for i, t in new.get(snapshot, {}).items())
+        assert r.income_before == pytest.approx(old_income.get(snapshot)) and r.income_after == pytest.approx(new_income.get(snapshot))
+
+    assert_current(spark, inputs, layout, inputs.snapshots)
+    files = files_of(tmp_path)
+    assert refresh.update_tables(inputs, layout).isEmpty() and files_of(tmp_path) == files

@@ -2,6 +2,8 @@
 
 import math
 from datetime import date
+from random import Random
+from statistics import median
 
 import pytest
 
@@ -116,3 +118,36 @@ def test_cells_within_a_polygon_carry_no_edges(spark):
     assert {c for c, edges in cells.items() if edges} == border | (around_hole - in_hole)
     assert {c for c, edges in cells.items() if edges is None} == {
         (x, y) for x in range(1, 10) for y in range(1, 10)} - around_hole
+
+
+def test_comparables_against_all_pairs(spark):
+    """A dense quarter, many listings at one point, lone ones far away, and kinds with too few to choose from."""
+    random = Random(5)
+    places = ([(40 + random.gauss(0, 0.002), -75 + random.gauss(0, 0.002)) for _ in range(150)] + [(40.01, -75.01)] * 40
+              + [(40.3 + random.random(), -74 + random.random()) for _ in range(12)] + [(0.0, 180.0), (0.0, -179.9999), (-89.0, 5.0)])
+    rows = [("c", DAYS[0], f"l{i}", "Entire home" if i % 2 else " entire HOME", 2.0, lat, lon,
+             (None, math.nan, math.inf, 0.0)[i % 4] if i % 7 == 0 else float(i % 50)) for i, (lat, lon) in enumerate(places)]
+    rows += [("c", DAYS[0], f"few{i}", None, None, 40.0, -75.0 + i, 100.0 * i) for i in range(3)]
+    rows += [("c", DAYS[1], "alone", "Entire home", 2.0, 40.0, -75.0, 9.0), ("c", DAYS[0], "l1", "Z", 9.0, 1.0, 1.0, 1.0)]
+    silver = spark.createDataFrame(rows, "city string, snapshot_date date, listing_id string, room_type string, accommodates "
+                                         "double, latitude double, longitude double, estimated_revenue_l365d double")
+    found = {(r.snapshot_date, r.listing_id): r for r in supply.comparable_listings(silver).collect()}
+    assert len(found) == len(rows) - 1
+    for _, day, name, room, size, lat, lon, revenue in rows[:-1]:
+        others = sorted((metres((lat, lon), r[5:7]), r[2], r[7]) for r in rows[:-1]
+                        if r[1] == day and r[2] != name and r[4] == size and r[7] is not None and math.isfinite(r[7]))[:10]
+        row = found[day, name]
+        assert row.comparables == [o[1] for o in others]
+        assert row.farthest_m == (others[-1][0] if others else None)
+        middle = median(o[2] for o in others) if others else None
+        assert row.comparable_revenue == middle
+        if revenue is None or not middle:
+            assert row.revenue_ratio is None
+        elif math.isfinite(revenue):
+            assert row.revenue_ratio == pytest.approx(revenue / middle)
+
+
+def test_comparables_of_no_listings(spark):
+    silver = spark.createDataFrame([], "city string, snapshot_date date, listing_id string, room_type string, accommodates "
+                                       "double, latitude double, longitude double, estimated_revenue_l365d double")
+    assert supply.comparable_listings(silver).collect() == []
