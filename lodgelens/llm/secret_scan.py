@@ -26,11 +26,12 @@ ASSIGN = (r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"'
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]+"
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 12, 18, 16
-# Tokens for the Markov models: long and with both a letter and a digit, as nearly all keys have.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+# Tokens for the Markov models: long ones with a letter.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
 IDENTIFIER = r"[A-Za-z_]{14,}"
 TRAINING_TEXTS = 20_000  # about so many texts train the Markov models
 MIN_RATIO = 0.5  # mean natural-log likelihood ratio per character pair
+SURE_PAIRS = 19  # a token with fewer pairs needs the sum that these would have, so short ones need a higher mean
 
 # Models tell letters apart without their case, and digits; everything else is one symbol.
 SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789"
@@ -129,11 +130,11 @@ def find_secrets(docs: DataFrame, text: str = "text", ratios: list[float] | None
     def random_looking(span: Column) -> Column:
         pairs = _pair_codes(span["value"])
         total = F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + F.get(table, p))
-        return total / F.size(pairs) >= min_ratio
+        return total >= min_ratio * F.greatest(F.size(pairs), F.lit(SURE_PAIRS))
 
     with_base = docs.withColumn("_base", base)
     apart = lambda span: ~F.exists("_base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    more = F.filter(matches(whole, CANDIDATE, "markov", 3, "[0-9]"), lambda s: apart(s) & random_looking(s))
+    more = F.filter(matches(whole, CANDIDATE, "markov", 3, "[A-Za-z0-9+/_=-]{16}"), lambda s: apart(s) & random_looking(s))
     return with_base.withColumn(into, F.array_sort(F.concat("_base", more))).drop("_base")
 
 
