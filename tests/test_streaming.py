@@ -3,6 +3,7 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lodgelens.plans import gold, silver
 from lodgelens.sources.tables import Inputs
@@ -174,3 +175,16 @@ def test_nothing_to_keep(spark, sf0001, tmp_path, case):
     assert silver.columns == merged.columns == list(ingest.STREAM_SILVER_COLUMNS)
     assert counts.columns == ["city", "neighbourhood_cleansed", "year", "month", "listing_count", "review_count"]
     assert silver.count() == counts.count() == merged.count() == 0
+
+
+def test_merge_of_a_long_backlog_takes_few_batches(spark, sf0001, tmp_path):
+    inputs = Inputs(spark, sf0001)
+    # Every file once, dealt over 90 files with a delivery time each.
+    rows = (inputs.snapshots.withColumn("shard", F.pmod(F.hash("id"), F.lit(90)).cast("int"))
+            .withColumn("delivered_at", F.timestamp_seconds(F.lit(1_760_000_000) + F.col("shard"))).checkpoint())
+    times = rows.select("delivered_at").distinct().count()
+    assert times > 8 * ingest.MAX_BATCHES
+    out = ingest.silver_incremental_merge(spark, changed(inputs, rows), ingest.StreamLayout(str(tmp_path / "merge")))
+    assert len(list((tmp_path / "merge/file_versions").iterdir())) <= ingest.MAX_BATCHES
+    whole = silver.listings_enriched(rows, inputs.manifest, inputs.shapes, inputs.income).select(*out.columns)
+    assert out.count() == whole.count() and out.exceptAll(whole).isEmpty()
