@@ -97,3 +97,11 @@ def test_injected_duplicates_are_reported(spark, sf0001):
     nfact = silver_source.run_fact_neighborhood_month(spark, sf0001)
     doubled = nfact.unionByName(nfact.limit(3))
     assert quality.dq_neighborhood_duplicates(doubled).count() == 3
+
+
+def test_stored_layers_for_reports_are_written_without_dealing_out_rows(spark, sf001):
+    rows = silver_source.silver_of(spark, sf001)
+    listings = silver_source.gold_of(spark, sf001)["fact_listing_summary"]
+    assert rows.count() == listings.count() > 0
+    # Folders for each partition would need every wide row to be shuffled or sorted.
+    assert not [f for df in (rows, listings) for f in df.inputFiles() if "city=" in f]
