@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import broadcast_if_small
+from lodgelens.operators.nearest import EARTH_RADIUS_M, nearest_candidates, stored
 from lodgelens.plans.gold import NB
 from lodgelens.plans.silver import prune_tracts_to_city
 from lodgelens.plans.silver_source import silver_of
-from lodgelens.session import checkpoint_root
 from lodgelens.sources.tables import Inputs
 
-EARTH_RADIUS_M = 6_371_000.0
 SIGNIFICANT = 1.96  # standard deviations beyond which a tract is a hot or a cold spot
 
 
@@ -119,58 +116,7 @@ def relisted_properties(silver: DataFrame, max_distance_m: int = 150) -> DataFra
 # Nearest comparable listings
 # ----------------------------------------------------------------------------
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the session's shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 NEAREST = 10
-_CUBE_M = 32.0  # side of the smallest cubes; each level doubles it
-_TOP_LEVEL = 20  # cubes this large hold the globe
-
-
-def nearest_comparables(listings: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """The ``k`` candidates nearest to each distinct point of ``listings``, as sorted structs ``near``.
-
-    Both have ``kind``, ``latitude`` and ``longitude``; candidates also
-    ``listing_id`` and ``revenue``.  Only equal kinds are compared.  The
-    smallest cube around a point that holds ``k`` candidates bounds how far
-    the nearest can be, so a point meets only candidates within that reach:
-    some hundreds, however many listings its kind has.
-    """
-    place = ["kind", "latitude", "longitude"]
-    # No point needs more than the first k candidates of another one.
-    by_id = Window.partitionBy(*place).orderBy("listing_id")
-    candidates = stored(candidates.withColumn("_n", F.row_number().over(by_id)).filter(F.col("_n") <= k).drop("_n"))
-    points = listings.select(*place).distinct()
-
-    def in_cubes(rows: DataFrame) -> DataFrame:
-        """Each row once for each level, with its cube there."""
-        leveled = rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
-        return leveled.withColumn("cube", _cubes("latitude", "longitude", _CUBE_M * F.pow(2.0, "level"))[0])
-
-    full = (in_cubes(candidates.select(*place)).groupBy("kind", "level", "cube").agg(F.count(F.lit(1)).alias("n"))
-            .filter((F.col("n") >= k) | (F.col("level") == _TOP_LEVEL)).drop("n"))
-    leveled = stored(in_cubes(points).join(full, ["kind", "level", "cube"]).groupBy(*place).agg(F.min("level").alias("level")))
-    size = _CUBE_M * F.pow(2.0, "level")
-    # The diagonal of a cube, and a metre since distances are rounded; the topmost cube holds everything.
-    reach = F.when(F.col("level") < _TOP_LEVEL, size * math.sqrt(3) + 1).otherwise(0.0)
-    # Most cubes around a point lie wholly above or below the ground, where no listing is.
-    height = F.sqrt(sum(F.pow((F.col(f"cube.{axis}") + 0.5) * size - 2 * EARTH_RADIUS_M, F.lit(2)) for axis in "ijk"))
-    asked = (leveled.withColumn("cube", F.explode(_cubes("latitude", "longitude", size, reach)))
-             .filter(F.abs(height - EARTH_RADIUS_M) <= size * math.sqrt(3) / 2 + 1)
-             .withColumn("reach", reach).withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"}))
-    used = [row.level for row in leveled.select("level").distinct().collect()]  # at most one row for each level
-    there = (candidates.withColumn("level", F.explode(F.array(*map(F.lit, used)).cast("array<int>")))
-             .withColumn("cube", _cubes("latitude", "longitude", size)[0]))
-    metres = distance_m(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude"))
-    pairs = (asked.join(there, ["kind", "level", "cube"]).withColumn("metres", metres)
-             .filter((F.col("metres") <= F.col("reach")) | (F.col("level") == _TOP_LEVEL)))
-    nearest = Window.partitionBy("kind", "_lat", "_lon").orderBy("metres", "listing_id")
-    return (pairs.withColumn("_n", F.row_number().over(nearest)).filter(F.col("_n") <= k)
-            .groupBy("kind", F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"))
-            .agg(F.array_sort(F.collect_list(F.struct("metres", "listing_id", "revenue"))).alias("near")))
 
 
 def comparable_listings(silver: DataFrame, nearest: int = NEAREST) -> DataFrame:
@@ -182,15 +128,21 @@ def comparable_listings(silver: DataFrame, nearest: int = NEAREST) -> DataFrame:
     more.  Unknown sizes and room types are alike.
     """
     details = ["room_type", "accommodates", "latitude", "longitude", "estimated_revenue_l365d"]
+    group = F.to_json(F.struct("city", "snapshot_date", "accommodates", F.lower(F.trim("room_type")).alias("room"))).alias("_group")
+    # Groups are numbered, since every step of the search carries them with each listing.
+    kinds = broadcast_if_small(silver.select(group).distinct().withColumn("kind", F.monotonically_increasing_id()))
     rows = (silver.groupBy("city", "snapshot_date", "listing_id").agg(F.min(F.struct(*details)).alias("first"))
-            .select("city", "snapshot_date", "listing_id", "first.*")
-            .withColumnRenamed("estimated_revenue_l365d", "revenue")
-            .withColumn("kind", F.to_json(F.struct("city", "snapshot_date", "accommodates",
-                                                   F.lower(F.trim("room_type")).alias("room")))))
-    rows = stored(rows.select("city", "snapshot_date", "listing_id", "revenue", "kind", "latitude", "longitude"))
+            .select("city", "snapshot_date", "listing_id", "first.*").withColumn("_group", group).join(kinds, "_group"))
+    rows = stored(rows.select("city", "snapshot_date", "listing_id", F.col("estimated_revenue_l365d").alias("revenue"),
+                              "kind", "latitude", "longitude"))
     finite = F.col("revenue").isNotNull() & ~F.isnan("revenue") & (F.abs("revenue") < float("inf"))
     # One more than asked for, since a listing may be among the nearest to its own place.
-    near = nearest_comparables(rows, rows.filter(finite).drop("city", "snapshot_date"), nearest + 1)
+    wanted = nearest + 1
+    # No point needs more than the first of those at another one.
+    by_id = Window.partitionBy("kind", "latitude", "longitude").orderBy("listing_id")
+    candidates = (rows.filter(finite).select("kind", "latitude", "longitude", "listing_id", "revenue")
+                  .withColumn("_n", F.row_number().over(by_id)).filter(F.col("_n") <= wanted).drop("_n"))
+    near = nearest_candidates(rows, stored(candidates), wanted)
     others = F.slice(F.filter("near", lambda x: x["listing_id"] != F.col("listing_id")), 1, nearest)
     found = (rows.join(near, ["kind", "latitude", "longitude"], "left")
              .withColumn("others", F.coalesce(others, F.array().cast("array<struct<metres:long,listing_id:string,revenue:double>>"))))

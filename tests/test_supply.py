@@ -7,6 +7,7 @@ from statistics import median
 
 import pytest
 
+from lodgelens.operators import nearest
 from lodgelens.operators.spatial import tract_cells
 from lodgelens.plans import drift, supply
 
@@ -151,3 +152,21 @@ def test_comparables_of_no_listings(spark):
     silver = spark.createDataFrame([], "city string, snapshot_date date, listing_id string, room_type string, accommodates "
                                        "double, latitude double, longitude double, estimated_revenue_l365d double")
     assert supply.comparable_listings(silver).collect() == []
+
+
+def test_nearest_across_blocks(spark, monkeypatch):
+    """Many small blocks, one dense quarter and lone places around: each point looks in few blocks and finds all."""
+    random = Random(7)
+    spots = ([(40 + random.gauss(0, 0.01), -75 + random.gauss(0, 0.01)) for _ in range(600)]
+             + [(40 + random.gauss(0, 0.0003), -75.03) for _ in range(300)]
+             + [(40 + random.random() * 3, -75 + random.random() * 3) for _ in range(20)] + [(-40.0, 105.0)])
+    rows = [(1 + (i % 10 == 0), lat, lon, f"l{i}", float(i)) for i, (lat, lon) in enumerate(spots)]
+    candidates = spark.createDataFrame(rows, "kind long, latitude double, longitude double, listing_id string, revenue double")
+    asked, search = [], nearest._search
+    monkeypatch.setattr(nearest, "_search", lambda asks, *rest: asked.append(asks.count()) or search(asks, *rest))
+    found = nearest.nearest_candidates(candidates, candidates, 5, crowd=100).collect()
+    assert len(found) == len(spots)
+    for row in found:
+        expected = sorted((metres((row.latitude, row.longitude), r[1:3]), r[3], r[4]) for r in rows if r[0] == row.kind)[:5]
+        assert [tuple(n) for n in row.near] == expected
+    assert sum(asked) < 4 * len(spots)
