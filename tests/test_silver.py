@@ -1,10 +1,13 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgelens.functions.parsing import extract_tract_geoid, neighbourhood_key, parse_decimal, scrub_number
+from lodgelens.functions.parsing import (extract_tract_geoid, neighbourhood_key, parse_decimal, scrub_number,
+                                         valid_latitude, valid_longitude)
 from lodgelens.operators.spatial import (point_in_polygon_join, polygon_meets_box_expr,
-                                         ring_edges_expr, tract_cells)
+                                         prepare_cells, ring_edges_expr, tract_cells)
 from lodgelens.plans import pipeline, silver
 from lodgelens.sources import income, shapes
 from lodgelens.sources.tables import Inputs
@@ -290,3 +293,27 @@ def test_tract_assignment_prunes_cells_when_too_large(spark, sf001):
     i = Inputs(spark, sf001)
     out = silver.tract_assignment(i.snapshots, i.manifest, i.shapes, cell_broadcast_rows=1000)
     assert_same_rows(out, sf001, silver.TRACT_ASSIGNMENT_SQL)
+
+
+def test_coordinate_bounds_name_the_value_once(spark):
+    """A filter repeats the parsing behind a column for every mention of it."""
+    lat, lon = valid_latitude("degrees"), valid_longitude("degrees")
+    values = [None, math.nan, math.inf, -math.inf, -90.0, 90.0, 90.5, -180.0, 180.0, 180.5, 0.0]
+    df = spark.createDataFrame([(v,) for v in values], "degrees double")
+    assert [tuple(r) for r in df.select(lat, lon).collect()] == [
+        (v is not None and abs(v) <= 90, v is not None and abs(v) <= 180) for v in values]
+    assert str(lat).count("degrees") == str(lon).count("degrees") == 1
+
+
+def test_polygons_away_from_a_point_keep_their_edges_unread(spark):
+    """The join compares a point with a polygon's extent before it walks along the edges."""
+    square = [[(0.001, 0.001), (0.004, 0.001), (0.004, 0.004), (0.001, 0.004)]]
+    cells = tract_cells(spark.createDataFrame(
+        [("l", "a", square)], "layer string, tract_geoid string, rings array<array<struct<x:double,y:double>>>"))
+    cell = prepare_cells(cells).first()
+    assert (cell._pip_low, cell._pip_high, cell._pip_right) == (0.001, 0.004, 0.004)
+    points = [(x / 1000, y / 1000) for x in range(6) for y in range(6)]
+    rows = spark.createDataFrame([("l", *p) for p in points], "tract_layer string, longitude double, latitude double")
+    found = point_in_polygon_join(rows, cells).collect()
+    assert len(found) == len(points)
+    assert {(r.longitude, r.latitude) for r in found if r.tract_geoid} == {(x / 1000, y / 1000) for x in (2, 3) for y in (2, 3)}
